@@ -1,0 +1,20 @@
+"""Join helpers: broadcasting only sides of a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may have to be shipped whole to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``dim`` for broadcast when it has at most ``limit`` rows.
+
+    The row count is checked first; a larger side is returned unmarked, so the
+    planner falls back to a shuffle join (and adaptive execution may still pick
+    a broadcast from runtime sizes).
+    """
+    n = dim.limit(limit + 1).count()
+    return F.broadcast(dim) if n <= limit else dim
