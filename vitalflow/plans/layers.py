@@ -6,6 +6,8 @@ arguments; :mod:`vitalflow.plans.queries` picks them under the shared folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,10 +69,18 @@ def refresh_silver(spark: SparkSession, bronze_path: str, folder: str, silver_pa
 
 
 def current_version(spark: SparkSession, root: str) -> int:
-    """Number of the newest version stored under ``root`` (0 when none)."""
+    """Number of the newest complete version stored under ``root`` (0 when none).
+
+    Versions live in ``version=<n>/attempt=<id>`` folders; a folder whose
+    write never finished holds no data files, so partition discovery does not
+    see it.
+    """
     if not layer_exists(spark, root):
         return 0
-    v = spark.read.parquet(root).select(F.max("version")).first()[0]
+    try:
+        v = spark.read.parquet(root).select(F.max("version")).first()[0]
+    except Exception:
+        return 0
     return int(v or 0)
 
 
@@ -79,7 +89,13 @@ def read_current(spark: SparkSession, root: str, spec: str) -> DataFrame:
     n = current_version(spark, root)
     if n == 0:
         return spark.createDataFrame([], spec)
-    return spark.read.schema(spec).parquet(f"{root}/version={n}")
+    stored = spark.read.parquet(root).where(F.col("version") == n)
+    return stored.select(*[F.col(c) for c in schemas.column_names(spec)])
+
+
+def write_next_version(df: DataFrame, root: str, version: int) -> None:
+    """Store ``df`` as version ``version`` in a fresh attempt folder."""
+    sinks.write_table(df, f"{root}/version={version}/attempt={uuid.uuid4().hex}", "fail")
 
 
 def upsert_version(spark: SparkSession, root: str, incoming: DataFrame, spec: str, keys,
@@ -92,8 +108,8 @@ def upsert_version(spark: SparkSession, root: str, incoming: DataFrame, spec: st
     n = current_version(spark, root)
     current = read_current(spark, root, spec)
     merged = keyed.upsert(current, incoming.select(*current.columns), keys, update_cols)
-    sinks.write_table(merged, f"{root}/version={n + 1}", "fail")
-    return spark.read.schema(spec).parquet(f"{root}/version={n + 1}")
+    write_next_version(merged, root, n + 1)
+    return read_current(spark, root, spec)
 
 
 def seed_dimensions(spark: SparkSession, mapping: DataFrame, limits: DataFrame, store: str) -> DataFrame:

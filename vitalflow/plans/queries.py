@@ -16,7 +16,7 @@ from vitalflow import presets, schemas
 from vitalflow.operators import derive, impute, keyed, reports, reshape, standardize
 from vitalflow.operators import score as scoring
 from vitalflow.plans import gold, layers
-from vitalflow.sources import sinks
+from vitalflow.sources import csv_ingest, sinks
 from vitalflow.sources.tables import read_layer, read_source
 from vitalflow.workspace import new_run_folder
 
@@ -314,11 +314,22 @@ def _imputed_long(spark: SparkSession, folder: str) -> DataFrame:
 # --- gold tables ------------------------------------------------------------------
 
 
+def refresh_derived_parameters(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Upsert MAP and shock index rows into the derived-parameter table at ``root``."""
+    rows = derive.long_derived(_imputed_long(spark, folder))
+    return layers.upsert_version(spark, root, rows, schemas.DERIVED_PARAMETERS,
+                                 schemas.DERIVED_KEY, schemas.DERIVED_UPDATE)
+
+
 def gold_derived_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """MAP and shock index rows upserted into the derived-parameter table."""
     root = f"{new_run_folder(spark, 'gold_derived')}/gold/derived_parameters"
-    rows = derive.long_derived(_imputed_long(spark, folder))
-    return layers.upsert_version(spark, root, rows, schemas.DERIVED_PARAMETERS,
+    return refresh_derived_parameters(spark, folder, root)
+
+
+def upsert_derived_parameters(spark: SparkSession, root: str, incoming: DataFrame) -> DataFrame:
+    """Apply a batch to the derived-parameter table: new keys inserted, values updated."""
+    return layers.upsert_version(spark, root, incoming, schemas.DERIVED_PARAMETERS,
                                  schemas.DERIVED_KEY, schemas.DERIVED_UPDATE)
 
 
@@ -492,3 +503,62 @@ def join_admissions(spark: SparkSession, folder: str) -> DataFrame:
 def admissions_per_patient(spark: SparkSession, folder: str) -> DataFrame:
     """Admissions per patient, busiest first."""
     return reports.admissions_per_patient(read_source(spark, folder, "admissions"))
+
+
+# --- streaming ------------------------------------------------------------------------
+
+
+def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The four sources ingested as streams into bronze, until no file is left."""
+    from vitalflow.streaming import ingest as stream_ingest
+
+    root = new_run_folder(spark, "stream_bronze")
+    streams = {s: stream_ingest.source_stream(spark, folder, s, glob=f"{s}.parquet") for s in SOURCES}
+    dictionaries = {d: read_source(spark, folder, d) for d in ("d_items", "d_labitems")}
+    return stream_ingest.run_bronze_ingest(spark, streams, dictionaries,
+                                           f"{root}/bronze/clinical_parameters", f"{root}/_progress")
+
+
+def stream_silver_standardize(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze refreshed, then standardised as a stream into the silver table."""
+    from vitalflow.streaming import silver as stream_silver
+
+    root = new_run_folder(spark, "stream_silver")
+    bronze_path = f"{root}/bronze/clinical_parameters"
+    layers.refresh_bronze(spark, folder, bronze_path)
+    return stream_silver.run_silver(spark, bronze_path, read_source(spark, folder, "parameter_mapping"),
+                                    read_source(spark, folder, "physiological_limits"),
+                                    f"{root}/silver/standardized_parameters", f"{root}/_progress")
+
+
+def stream_hourly_vitals(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly means per subject and concept kept up to date from the silver stream."""
+    from vitalflow.streaming import silver as stream_silver
+
+    root = new_run_folder(spark, "stream_hourly")
+    bronze_path = f"{root}/bronze/clinical_parameters"
+    silver_path = f"{root}/silver/standardized_parameters"
+    layers.refresh_bronze(spark, folder, bronze_path)
+    layers.refresh_silver(spark, bronze_path, folder, silver_path)
+    return stream_silver.run_hourly_means(spark, silver_path, f"{root}/gold/hourly_vitals",
+                                          f"{root}/_progress")
+
+
+# --- raw CSV loads ----------------------------------------------------------------------
+
+CSV_TABLES = ("patients", "admissions", "chartevents", "labevents", "inputevents", "outputevents",
+              "d_items", "d_labitems")
+
+
+def ingest_csv_folder(spark: SparkSession, csv_root: str, out_root: str, tables=CSV_TABLES) -> DataFrame:
+    """Load ``<csv_root>/<table>`` CSV exports into typed tables under ``out_root``.
+
+    Returns ``(table_name, rows_read, rows_rejected)`` per table; unparsable
+    rows go to ``<out_root>/_rejected/<table>``.
+    """
+    parts = [csv_ingest.ingest_csv(spark, f"{csv_root}/{t}", schemas.SOURCE_SCHEMAS[t],
+                                   f"{out_root}/{t}", f"{out_root}/_rejected/{t}", t) for t in tables]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

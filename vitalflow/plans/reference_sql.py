@@ -345,6 +345,10 @@ def _bronze_one(source: str) -> str:
     return _with(b0=BRONZE_ROWS) + f"SELECT * FROM b0 WHERE source_table = '{source}'"
 
 
+BRONZE_LOAD_CHARTEVENTS = _bronze_one("chartevents")
+BRONZE_LOAD_LABEVENTS = _bronze_one("labevents")
+BRONZE_LOAD_INPUTEVENTS = _bronze_one("inputevents")
+BRONZE_LOAD_OUTPUTEVENTS = _bronze_one("outputevents")
 SILVER_STANDARDIZE = _with(**_BASE) + "SELECT * FROM silver"
 SELECT_CLEAN_CONCEPTS = _with(**_BASE, clean=CLEAN_ROWS) + "SELECT * FROM clean"
 PIVOT_WIDE = _with(**_WIDE) + "SELECT * FROM wide"
@@ -496,10 +500,10 @@ PREVIEW_ROWS = _with(**_BASE) + """SELECT * FROM silver ORDER BY subject_id NULL
 
 # Query name -> reference SQL of its result.
 BY_QUERY = {
-    "bronze_load_chartevents": _bronze_one("chartevents"),
-    "bronze_load_labevents": _bronze_one("labevents"),
-    "bronze_load_inputevents": _bronze_one("inputevents"),
-    "bronze_load_outputevents": _bronze_one("outputevents"),
+    "bronze_load_chartevents": BRONZE_LOAD_CHARTEVENTS,
+    "bronze_load_labevents": BRONZE_LOAD_LABEVENTS,
+    "bronze_load_inputevents": BRONZE_LOAD_INPUTEVENTS,
+    "bronze_load_outputevents": BRONZE_LOAD_OUTPUTEVENTS,
     "bronze_refresh_all": BRONZE_REFRESH_ALL,
     "validate_bronze_constraints": VALIDATE_BRONZE_CONSTRAINTS,
     "first_n_per_item": FIRST_N_PER_ITEM,
@@ -556,3 +560,13 @@ BY_QUERY = {
     "join_admissions": JOIN_ADMISSIONS,
     "admissions_per_patient": ADMISSIONS_PER_PATIENT,
 }
+
+STREAM_BRONZE_INGEST = BRONZE_REFRESH_ALL
+STREAM_SILVER_STANDARDIZE = SILVER_STANDARDIZE
+STREAM_HOURLY_VITALS = _with(**_BASE) + """SELECT subject_id, concept_id, date_trunc('hour', charttime) AS time_window,
+  COUNT(*) AS n_rows, AVG(value) AS mean_value
+FROM silver GROUP BY subject_id, concept_id, date_trunc('hour', charttime)"""
+BY_QUERY.update({
+    "stream_silver_standardize": STREAM_SILVER_STANDARDIZE,
+    "stream_hourly_vitals": STREAM_HOURLY_VITALS,
+})
