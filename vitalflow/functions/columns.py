@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH_TEXT = "1970-01-01 00:00:00"
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
@@ -20,7 +20,7 @@ def q(name: str) -> Column:
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a timestamp without time zone."""
-    return F.timestamp_diff("MICROSECOND", EPOCH, ts)
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_TEXT).cast("timestamp_ntz"), ts)
 
 
 def floor_time(ts: Column, size: str, offset: str | None = None) -> Column:
