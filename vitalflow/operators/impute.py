@@ -50,9 +50,10 @@ def _carry(df: DataFrame, cols, keys, time: str, tiebreak, segment, direction: s
             locals_[c] = F.last(q(c), ignorenulls=True).over(w1)
     filled = d.withColumns({f"_local_{i}": locals_[c] for i, c in enumerate(cols)})
 
-    summary = d.groupBy(*keys, _SEG).agg(*[
-        pick(q(c), F.when(q(c).isNotNull(), _order_struct(order))).alias(f"_edge_{i}")
-        for i, c in enumerate(cols)])
+    # The segment's edge value is the local fill at its last (first) row; taking
+    # it from the filled rows keeps one shuffle of the input for both branches.
+    summary = filled.groupBy(*keys, _SEG).agg(*[
+        pick(F.col(f"_local_{i}"), _order_struct(order)).alias(f"_edge_{i}") for i in range(len(cols))])
     w2 = Window.partitionBy(*keys).orderBy(F.col(_SEG) if forward else F.col(_SEG).desc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(*keys, _SEG, *[

@@ -102,8 +102,10 @@ def upsert_version(spark: SparkSession, root: str, incoming: DataFrame, spec: st
                    update_cols) -> DataFrame:
     """Apply ``incoming`` to the newest version and store the result as the next one.
 
-    A batch with a repeated key fails before anything is written.
+    A batch with a repeated key fails before anything is written.  The batch
+    is checkpointed first, so the key check and the merge read it once.
     """
+    incoming = incoming.checkpoint(eager=True)
     keyed.assert_unique(incoming, keys)
     n = current_version(spark, root)
     current = read_current(spark, root, spec)
