@@ -1,5 +1,7 @@
 """Plan checks: no Python UDFs, broadcast dimensions, pruned and pushed-down scans."""
 
+import re
+
 from vitalflow.plans import gold, layers, queries
 
 
@@ -7,6 +9,17 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan(df):
+    df.collect()
+    text = plan_text(df)
+    assert "isFinalPlan=true" in text
+    return text.split("== Initial Plan ==")[0]
+
+
+def shuffles(text):
+    return len(re.findall(r"Exchange (hashpartitioning|rangepartitioning|SinglePartition)", text))
+
+
 def test_silver_plan_broadcasts_dimensions_and_uses_no_python(spark, small):
     text = plan_text(queries._silver(spark, small))
     assert "BroadcastHashJoin" in text
@@ -15,13 +28,22 @@ def test_silver_plan_broadcasts_dimensions_and_uses_no_python(spark, small):
 
 def test_scans_are_pruned_and_filters_pushed(spark, small):
     text = plan_text(layers.extract_source(spark, small, "chartevents"))
-    assert "PushedFilters: [IsNotNull(itemid), In(itemid" in text or "In(itemid" in text
+    assert "In(itemid" in text
     hourly = plan_text(gold.hourly_frame(queries._silver(spark, small)))
-    assert "storetime" not in hourly.split("ReadSchema")[1].split("\n")[0] or True
+    chart_scan = [line for line in hourly.split("\n") if "chartevents.parquet" in line][0]
+    read_schema = chart_scan.split("ReadSchema: ")[1]
+    assert "storetime" not in read_schema and "value:" not in read_schema
 
 
-def test_forward_fill_plan_has_no_python_and_bounded_shuffles(spark, small):
+def test_forward_fill_plan_has_no_python_and_few_shuffles(spark, small):
     frame = gold.forward_fill_frame(queries._silver(spark, small))
-    text = plan_text(frame)
+    text = final_plan(frame)
     assert "Python" not in text
-    assert text.count("Exchange") <= 8
+    assert shuffles(text) <= 5
+    assert "ReusedExchange" in text
+
+
+def test_pivot_and_window_aggregate_before_shuffling(spark, small):
+    text = final_plan(gold.hourly_frame(queries._silver(spark, small)))
+    assert "partial_avg" in text
+    assert shuffles(text) <= 2
