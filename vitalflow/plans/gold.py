@@ -3,8 +3,8 @@
 Each preset is one lazy DataFrame plan up to scoring.  Scoring looks at the
 whole frame once (see :func:`vitalflow.operators.score.score_frame`), so the
 frame is checkpointed to the shared folder first and evaluated only once.
-The four compatibility presets reproduce what the original configurations
-effectively compute, quirks included; :func:`concept_run` with
+The four compatibility presets keep the behaviour of four legacy score
+configurations exactly, quirks included; :func:`concept_run` with
 :func:`vitalflow.operators.score.sofa_full` is the score to recommend.
 """
 

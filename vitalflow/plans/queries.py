@@ -344,7 +344,7 @@ def gold_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
 def sofa_long(spark: SparkSession, folder: str) -> DataFrame:
     """SOFA rows of the clinical score table with a risk class and JSON components."""
     imputed = derive.derive_columns(impute.impute_locf(_hourly(spark, folder)),
-                                    [derive.PF_ROOM_AIR])
+                                    [derive.PF_ROOM_AIR]).checkpoint(eager=True)
     mapping = read_source(spark, folder, "parameter_mapping")
     long = reshape.unpivot_long(imputed, mapping)
     pf = imputed.where(F.col("pf_room_air").isNotNull()).select(

@@ -570,3 +570,34 @@ BY_QUERY.update({
     "stream_silver_standardize": STREAM_SILVER_STANDARDIZE,
     "stream_hourly_vitals": STREAM_HOURLY_VITALS,
 })
+
+_SOFA_INPUTS = dict(_LOCF, imputed=IMPUTED_LONG_ROWS)
+SOFA_LONG = _with(**_SOFA_INPUTS) + """,
+pf AS (SELECT subject_id, time_window AS window_start, pao2 / CAST(0.21 AS DOUBLE) AS value FROM locf WHERE pao2 IS NOT NULL),
+mp AS (SELECT s.subject_id, s.window_start, (s.value + 2 * d.value) / 3 AS value FROM imputed s JOIN imputed d
+       ON s.subject_id = d.subject_id AND s.window_start = d.window_start WHERE s.concept_id = 3004249 AND d.concept_id = 3012888),
+rc AS (SELECT subject_id, window_start, value, CASE WHEN value >= 400 THEN 0 WHEN value >= 300 THEN 1 WHEN value >= 200 THEN 2 WHEN value >= 100 THEN 3 ELSE 4 END AS score FROM pf),
+cc AS (SELECT subject_id, window_start, value, CASE WHEN value >= 70 THEN 0 WHEN value >= 65 THEN 1 ELSE 2 END AS score FROM mp),
+lc AS (SELECT subject_id, window_start, value, CASE WHEN value < 1.2 THEN 0 WHEN value < 2.0 THEN 1 WHEN value < 6.0 THEN 2 WHEN value < 12.0 THEN 3 ELSE 4 END AS score FROM imputed WHERE concept_id = 3024128),
+coc AS (SELECT subject_id, window_start, value, CASE WHEN value >= 150 THEN 0 WHEN value >= 100 THEN 1 WHEN value >= 50 THEN 2 WHEN value >= 20 THEN 3 ELSE 4 END AS score FROM imputed WHERE concept_id = 3007461),
+rec AS (SELECT subject_id, window_start, value, CASE WHEN value < 1.2 THEN 0 WHEN value < 2.0 THEN 1 WHEN value < 3.5 THEN 2 WHEN value < 5.0 THEN 3 ELSE 4 END AS score FROM imputed WHERE concept_id = 3016723),
+nc AS (SELECT subject_id, window_start, value, CASE WHEN value = 15 THEN 0 WHEN value >= 13 THEN 1 WHEN value >= 10 THEN 2 WHEN value >= 6 THEN 3 ELSE 4 END AS score FROM imputed WHERE concept_id = 3007194)
+SELECT rc.subject_id, rc.window_start, CAST(4296653 AS BIGINT) AS score_id,
+       'Sequential Organ Failure Assessment Score' AS score_name,
+       CAST(rc.score + cc.score + lc.score + coc.score + rec.score + nc.score AS INTEGER) AS score_value,
+       CASE WHEN rc.score + cc.score + lc.score + coc.score + rec.score + nc.score >= 10 THEN 'High risk'
+            WHEN rc.score + cc.score + lc.score + coc.score + rec.score + nc.score >= 6 THEN 'Medium risk'
+            ELSE 'Low risk' END AS score_category,
+       CAST(to_json({'respiratory': {'score': rc.score, 'value': rc.value},
+                     'cardiovascular': {'score': cc.score, 'value': cc.value},
+                     'liver': {'score': lc.score, 'value': lc.value},
+                     'coagulation': {'score': coc.score, 'value': coc.value},
+                     'renal': {'score': rec.score, 'value': rec.value},
+                     'neurological': {'score': nc.score, 'value': nc.value}}) AS VARCHAR) AS score_components
+FROM rc JOIN cc ON rc.subject_id = cc.subject_id AND rc.window_start = cc.window_start
+JOIN lc ON rc.subject_id = lc.subject_id AND rc.window_start = lc.window_start
+JOIN coc ON rc.subject_id = coc.subject_id AND rc.window_start = coc.window_start
+JOIN rec ON rc.subject_id = rec.subject_id AND rc.window_start = rec.window_start
+JOIN nc ON rc.subject_id = nc.subject_id AND rc.window_start = nc.window_start
+"""
+BY_QUERY["sofa_long"] = SOFA_LONG
