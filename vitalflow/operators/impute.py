@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitalflow import presets
 from vitalflow.functions.columns import floor_time, pao2_from_spo2, q
+from vitalflow.operators.quantiles import table_medians_row
 
 _SEG = "_segment"
 
@@ -90,10 +91,27 @@ def impute_asof(df: DataFrame, cols=presets.CONCEPT_NAMES, keys=("subject_id",),
     return _carry(df, cols, keys, time, tiebreak, segment if keys else None, "forward", True)
 
 
+def _fill_with_table_stat(df: DataFrame, filled: DataFrame, cols, stat) -> DataFrame:
+    """Fill ``filled`` from one row of whole-table statistics of ``df``, broadcast to every task.
+
+    Medians come from :func:`vitalflow.operators.quantiles.table_medians_row`,
+    so no single task ever holds a whole column.
+    """
+    cols = list(cols)
+    if stat is F.median:
+        row = table_medians_row(df, cols)
+    else:
+        row = df.agg(*[stat(q(c)).alias(f"_median_{i}") for i, c in enumerate(cols)])
+    row = row.withColumn("_one", F.lit(1))
+    joined = filled.withColumn("_one", F.lit(1)).join(F.broadcast(row), "_one", "inner")
+    return joined.withColumns({c: F.coalesce(q(c), F.col(f"_median_{i}"))
+                               for i, c in enumerate(cols)}).select(*filled.columns)
+
+
 def _fill_with_group_stat(df: DataFrame, cols, keys, stat) -> DataFrame:
     keys, cols = list(keys), list(cols)
     if not keys:
-        return df.withColumns({c: F.coalesce(q(c), df.select(stat(q(c))).scalar()) for c in cols})
+        return _fill_with_table_stat(df, df, cols, stat)
     stats = df.groupBy(*keys).agg(*[stat(q(c)).alias(f"_stat_{i}") for i, c in enumerate(cols)])
     joined = df.join(stats, keys, "left")
     return joined.withColumns({c: F.coalesce(q(c), F.col(f"_stat_{i}"))
@@ -128,11 +146,13 @@ def impute_remaining(df: DataFrame, cols=presets.CONCEPT_NAMES, keys=("subject_i
                      stat=F.median) -> DataFrame:
     """Two passes: the key's statistic, then the table-wide statistic for what is left.
 
-    The table-wide values are one-row scalar subqueries, merged by the planner
-    into a single aggregate.
+    The table-wide values form one row, computed without gathering a whole
+    column in one task and broadcast to every task.  The input is read by
+    several branches, so it is checkpointed once first.
     """
+    df = df.checkpoint(eager=True)
     first = _fill_with_group_stat(df, cols, keys, stat)
-    return first.withColumns({c: F.coalesce(q(c), df.select(stat(q(c))).scalar()) for c in cols})
+    return _fill_with_table_stat(df, first, cols, stat)
 
 
 def impute_gcs_from_subscores(df: DataFrame, total="gcs_total",

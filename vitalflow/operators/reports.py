@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vitalflow import presets
 from vitalflow.functions.columns import q
+from vitalflow.operators.quantiles import grouped_medians
 
 
 def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
@@ -135,13 +136,18 @@ def describe_measures(df: DataFrame, group: str, measures) -> DataFrame:
 
 
 def profile_columns(df: DataFrame, columns) -> DataFrame:
-    """Per column: non-NULL count, min, max, mean and exact median."""
+    """Per column: non-NULL count, min, max, mean and exact median.
+
+    The medians are selected without gathering a whole column in one task
+    (see :mod:`vitalflow.operators.quantiles`).
+    """
     long = df.select(*[q(c).cast("double").alias(c) for c in columns]) \
         .unpivot([], list(columns), "column_name", "value")
-    return long.groupBy("column_name").agg(
+    stats = long.groupBy("column_name").agg(
         F.count("value").alias("n_values"), F.min("value").alias("min"),
-        F.max("value").alias("max"), F.avg("value").alias("mean"),
-        F.median("value").alias("median"))
+        F.max("value").alias("max"), F.avg("value").alias("mean"))
+    medians = grouped_medians(long, "column_name", "value")
+    return stats.join(medians, "column_name", "left")
 
 
 def plausibility_report(scored: DataFrame, maxima=presets.PLAUSIBILITY_MAXIMA,
