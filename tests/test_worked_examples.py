@@ -241,3 +241,16 @@ def test_trailing_urine_window(spark):
     got = sorted((r.subject_id, r.charttime, r.value, r.urine_24h) for r in derive.trailing_sum(df).collect())
     assert got == [(1, ts(0), 100.0, 100.0), (1, ts(23.99), 50.0, 150.0), (1, ts(24), 5.0, 65.0),
                    (1, ts(24), 10.0, 65.0), (1, ts(48), 1.0, 1.0), (2, ts(1), 7.0, 7.0)]
+
+
+def test_gold_config_steps_switch_off(spark):
+    from vitalflow.plans import gold
+    long = long_rows(spark, [(1, ts(0), 3004249, 100.0), (1, ts(0), 3004249, 120.0),
+                             (1, ts(2), 3012888, 60.0)])
+    cfg = gold.GoldConfig(score=False, formulas=(derive.MAP_DERIVED,))
+    out = gold.run_gold(long, cfg).orderBy("time_window").collect()
+    assert [(r.sbp, r.dbp, r.map_derived) for r in out] == [(110.0, None, None), (110.0, 60.0, 230.0 / 3)]
+    raw = gold.run_gold(long, gold.GoldConfig(pivot=False, aggregate=False, impute=False, score=False))
+    assert raw.count() == 3
+    scored = gold.run_gold(long, gold.GoldConfig(score_spec=presets.SOFA_DEFAULT)).collect()
+    assert all(r.sofa_score is not None for r in scored)

@@ -10,6 +10,8 @@ configurations exactly, quirks included; :func:`concept_run` with
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,53 @@ SCORE_COLUMNS = ["sofa_score", "sofa_respiratory", "sofa_coagulation", "sofa_liv
                  "sofa_cardiovascular", "sofa_cns", "sofa_renal"]
 
 
+@dataclass(frozen=True)
+class GoldConfig:
+    """One gold run: which steps run and how.
+
+    Each of pivot, aggregate, impute, derive and score can be switched off;
+    a switched-off step passes its input through unchanged.
+    """
+
+    keys: tuple = ("subject_id",)
+    pivot: bool = True
+    aggregate: bool = True
+    window: str = "1 hour"
+    window_function: object = "mean"
+    window_offset: str | None = None
+    impute: bool = True
+    impute_method: str = "locf"
+    impute_constant: float = 0.0
+    derive: bool = True
+    formulas: tuple = ()
+    score: bool = True
+    score_spec: presets.ScoreSpec = field(default=presets.SOFA_DEFAULT)
+
+
+def run_gold(silver: DataFrame, config: GoldConfig) -> DataFrame:
+    """Pivot, aggregate, impute, derive and score ``silver`` as ``config`` says.
+
+    The steps form one lazy plan; before scoring, the frame is checkpointed
+    so the whole-frame checks of scoring read it once.
+    """
+    keys = config.keys
+    frame, time = silver, "charttime"
+    if config.pivot:
+        frame = reshape.pivot_wide(frame, keys=keys)
+    if config.aggregate:
+        frame = reshape.window_aggregate(frame, keys=keys, time=time, size=config.window,
+                                         functions=config.window_function, offset=config.window_offset)
+        time = "time_window"
+    if config.impute:
+        frame = impute.impute(frame, config.impute_method, keys=keys, time=time,
+                              constant=config.impute_constant)
+    if config.derive and config.formulas:
+        frame = derive.derive_columns(frame, config.formulas)
+    if config.score:
+        frame = score.score_frame(frame.checkpoint(eager=True), config.score_spec)
+    return frame
+
+
 def hourly_frame(silver: DataFrame, functions="mean", size: str = "1 hour",
                  keys=("subject_id",)) -> DataFrame:
     """Pivot the long rows (same-instant means), then aggregate into windows."""
