@@ -17,10 +17,18 @@ from vitalflow import presets
 from vitalflow.functions.columns import floor_time, pao2_from_spo2, q
 from vitalflow.operators.quantiles import table_medians_row
 
-_SEG = "_segment"
+SEGMENT = "_segment"
+_SEG = SEGMENT
 
 
-def _with_segment(df: DataFrame, time: str, segment: str | None) -> DataFrame:
+def _with_segment(df: DataFrame, time: str, segment: str | None, keyed: bool) -> DataFrame:
+    """Add the segment column; a keyed frame that already has one keeps it.
+
+    A ``_segment`` column made upstream (calendar day of the rows) lets the
+    fill reuse the partitioning the frame already has.
+    """
+    if keyed and segment and SEGMENT in df.columns:
+        return df
     seg = floor_time(F.col(time), segment) if segment else F.col(time)
     return df.withColumn(_SEG, seg)
 
@@ -33,7 +41,7 @@ def _carry(df: DataFrame, cols, keys, time: str, tiebreak, segment, direction: s
            peers: bool) -> DataFrame:
     keys, cols = list(keys), list(cols)
     order = [time, *tiebreak]
-    d = _with_segment(df, time, segment)
+    d = _with_segment(df, time, segment, bool(keys))
     forward = direction == "forward"
     ordered = [F.col(c) for c in order] if forward else [F.col(c).desc() for c in order]
     part = Window.partitionBy(*keys, _SEG)

@@ -69,11 +69,27 @@ def run_gold(silver: DataFrame, config: GoldConfig) -> DataFrame:
     return frame
 
 
+SEGMENT = impute.SEGMENT
+
+
 def hourly_frame(silver: DataFrame, functions="mean", size: str = "1 hour",
                  keys=("subject_id",)) -> DataFrame:
-    """Pivot the long rows (same-instant means), then aggregate into windows."""
-    wide = reshape.pivot_wide(silver, keys=keys)
-    return reshape.window_aggregate(wide, keys=keys, size=size, functions=functions)
+    """Pivot the long rows (same-instant means), then aggregate into windows.
+
+    The rows are shuffled once, by key and calendar day (the ``_segment``
+    column, kept in the result).  Pivot, window aggregation and the segment
+    pass of carrying all group by key, day and finer columns, so they reuse
+    that one partitioning, and a subject with very many rows is spread over
+    its days.  ``size`` must divide one day.
+    """
+    keys = list(keys)
+    cond = F.col("charttime").isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    rows = silver.select(*keys, "charttime", "concept_id", "value").where(cond) \
+        .withColumn(SEGMENT, F.window("charttime", "1 day").start).repartition(*keys, SEGMENT)
+    wide = reshape.pivot_wide(rows, keys=[*keys, SEGMENT])
+    return reshape.window_aggregate(wide, keys=[*keys, SEGMENT], size=size, functions=functions)
 
 
 def _scored(frame: DataFrame, spec: presets.ScoreSpec, columns) -> DataFrame:
@@ -109,8 +125,7 @@ def run_median(silver: DataFrame) -> DataFrame:
     Keyed by stay, rows without admission or stay (hence all labs) drop out
     at the pivot.
     """
-    wide = reshape.pivot_wide(silver, keys=STAY_KEYS)
-    daily = reshape.window_aggregate(wide, keys=STAY_KEYS, size="1 day", functions="median")
+    daily = hourly_frame(silver, functions="median", size="1 day", keys=STAY_KEYS)
     frame = derive.derive_columns(impute.impute_median(daily, keys=STAY_KEYS),
                                   [derive.MAP_DERIVED])
     return _scored(frame, presets.SOFA_MEDIAN, [*STAY_KEYS, "time_window", "gcs_total", "map_derived"])

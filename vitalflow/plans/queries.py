@@ -37,9 +37,15 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly means per subject, with the day segment column used by the fills."""
     return gold.hourly_frame(_silver(spark, folder))
 
 
+def _public(df: DataFrame) -> DataFrame:
+    """Drop the internal day segment column from a result."""
+    return df.drop(gold.SEGMENT)
+
+
 # --- bronze -------------------------------------------------------------------
 
 
@@ -189,7 +195,7 @@ def pivot_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _window(spark: SparkSession, folder: str, fn: str) -> DataFrame:
-    return reshape.window_aggregate(reshape.pivot_wide(_silver(spark, folder)), functions=fn)
+    return _public(gold.hourly_frame(_silver(spark, folder), functions=fn))
 
 
 def window_mean(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,69 +226,69 @@ def window_per_concept(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_locf(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly frame with each subject's last value carried forward."""
-    return impute.impute_locf(_hourly(spark, folder))
+    return _public(impute.impute_locf(_hourly(spark, folder)))
 
 
 def impute_nocb(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly frame with each subject's next value carried backward."""
-    return impute.impute_nocb(_hourly(spark, folder))
+    return _public(impute.impute_nocb(_hourly(spark, folder)))
 
 
 def impute_asof(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly frame filled with the latest value at or before each time."""
-    return impute.impute_asof(_hourly(spark, folder))
+    return _public(impute.impute_asof(_hourly(spark, folder)))
 
 
 def impute_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly frame filled with each subject's mean."""
-    return impute.impute_mean(_hourly(spark, folder))
+    return _public(impute.impute_mean(_hourly(spark, folder)))
 
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly frame filled with each subject's exact median."""
-    return impute.impute_median(_hourly(spark, folder))
+    return _public(impute.impute_median(_hourly(spark, folder)))
 
 
 def impute_zero(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly frame with every gap set to 0."""
-    return impute.impute_zero(_hourly(spark, folder))
+    return _public(impute.impute_zero(_hourly(spark, folder)))
 
 
 def impute_constant(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly frame with every gap set to -1."""
-    return impute.impute_constant(_hourly(spark, folder), -1.0)
+    return _public(impute.impute_constant(_hourly(spark, folder), -1.0))
 
 
 def impute_remaining(spark: SparkSession, folder: str) -> DataFrame:
     """Subject median first, then the table-wide median."""
-    return impute.impute_remaining(_hourly(spark, folder))
+    return _public(impute.impute_remaining(_hourly(spark, folder)))
 
 
 def impute_locf_ungrouped(spark: SparkSession, folder: str) -> DataFrame:
     """Carry forward over the whole hourly frame as one group, by time then subject."""
-    return impute.impute_locf(_hourly(spark, folder), keys=(), tiebreak=("subject_id",))
+    return _public(impute.impute_locf(_hourly(spark, folder), keys=(), tiebreak=("subject_id",)))
 
 
 def impute_tiered(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates, then forward fill, then clinical defaults."""
-    return impute.impute_tiered(_hourly(spark, folder))
+    return _public(impute.impute_tiered(_hourly(spark, folder)))
 
 
 def impute_gcs_from_subscores(spark: SparkSession, folder: str) -> DataFrame:
     """Coma-scale total completed from its sub-scores."""
-    return impute.impute_gcs_from_subscores(_hourly(spark, folder)).select(
-        "subject_id", "time_window", "gcs_total")
+    return _public(impute.impute_gcs_from_subscores(_hourly(spark, folder)).select(
+        "subject_id", "time_window", "gcs_total"))
 
 
 def impute_pao2_from_spo2(spark: SparkSession, folder: str) -> DataFrame:
     """PaO2 estimated from SpO2 where it is missing."""
-    return impute.impute_pao2_from_spo2(_hourly(spark, folder)).select(
-        "subject_id", "time_window", "pao2")
+    return _public(impute.impute_pao2_from_spo2(_hourly(spark, folder)).select(
+        "subject_id", "time_window", "pao2"))
 
 
 def derive_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Carried-forward hourly frame plus derived pressure, shock index and ratios."""
-    return derive.derive_columns(impute.impute_locf(_hourly(spark, folder)))
+    return _public(derive.derive_columns(impute.impute_locf(_hourly(spark, folder))))
 
 
 def derive_ventilation(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,13 +304,13 @@ def urine_24h(spark: SparkSession, folder: str) -> DataFrame:
 
 def los_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Hours since each subject's first hourly window."""
-    return derive.los_hours(_hourly(spark, folder)).select("subject_id", "time_window", "los_hours")
+    return _public(derive.los_hours(_hourly(spark, folder)).select("subject_id", "time_window", "los_hours"))
 
 
 def unpivot_long(spark: SparkSession, folder: str) -> DataFrame:
     """The carried-forward hourly frame as long imputed-parameter rows."""
-    return reshape.unpivot_long(impute.impute_locf(_hourly(spark, folder)),
-                                read_source(spark, folder, "parameter_mapping"))
+    return _public(reshape.unpivot_long(impute.impute_locf(_hourly(spark, folder)),
+                                read_source(spark, folder, "parameter_mapping")))
 
 
 def _imputed_long(spark: SparkSession, folder: str) -> DataFrame:
