@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from vitalflow import schemas
 from vitalflow.operators import impute, keyed
 from vitalflow.plans import gold, layers, queries
-from vitalflow.sources.tables import read_layer, read_source
+from vitalflow.sources.tables import read_source
 
 
 def test_bronze_reload_adds_nothing(spark, small, scratch):
@@ -20,16 +20,16 @@ def test_bronze_reload_adds_nothing(spark, small, scratch):
 def test_bronze_late_rows_only_new_keys(spark, small, scratch):
     path = f"{scratch}/bronze"
     layers.refresh_bronze(spark, small, path)
-    before = read_layer(spark, path, schemas.BRONZE).count()
+    before = layers.read_bronze(spark, path).count()
     chart = read_source(spark, small, "chartevents")
     late = chart.limit(3).withColumn("charttime", F.col("charttime") - F.expr("INTERVAL 400 DAYS"))
     corrected = chart.where(F.col("itemid") == 220045).limit(2).withColumn("valuenum", F.lit(1.0))
     dictionary = read_source(spark, small, "d_items")
     from vitalflow.operators import ingest
     batch = ingest.extract(late.unionByName(corrected), dictionary, ingest.CHART)
-    new_keys = batch.join(read_layer(spark, path, schemas.BRONZE), list(schemas.BRONZE_LOAD_KEY), "left_anti").count()
+    new_keys = batch.join(layers.read_bronze(spark, path), list(schemas.BRONZE_LOAD_KEY), "left_anti").count()
     layers.load_bronze(spark, batch, path)
-    assert read_layer(spark, path, schemas.BRONZE).count() == before + new_keys
+    assert layers.read_bronze(spark, path).count() == before + new_keys
     assert new_keys == batch.where(F.col("itemid") != 220045).count() or new_keys <= 3
 
 
@@ -40,7 +40,7 @@ def test_repeated_rows_in_one_batch_all_survive(spark, scratch):
     path = f"{scratch}/bronze"
     layers.load_bronze(spark, batch, path)
     layers.load_bronze(spark, batch, path)
-    assert read_layer(spark, path, schemas.BRONZE).count() == 2
+    assert layers.read_bronze(spark, path).count() == 2
 
 
 def test_fills_keep_observed_values_and_rows(spark, small):
@@ -110,5 +110,5 @@ def test_layered_refresh_is_repeatable(spark, small, scratch):
     first = set(queries.refresh_layers(spark, small, scratch).collect())
     second = queries.refresh_layers(spark, small, scratch).collect()
     assert first == set(second) and len(first) == len(second)
-    assert read_layer(spark, f"{scratch}/bronze/clinical_parameters", schemas.BRONZE).count() == \
+    assert layers.read_bronze(spark, f"{scratch}/bronze/clinical_parameters").count() == \
         layers.bronze_batch(spark, small).count()

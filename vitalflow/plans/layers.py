@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vitalflow import schemas
 from vitalflow.operators import ingest, keyed, standardize
 from vitalflow.sources import sinks
-from vitalflow.sources.tables import ensure_layer, layer_exists, read_layer, read_source
+from vitalflow.sources.tables import layer_exists, read_layer, read_source
 
 EXTRACTS = {
     "chartevents": (ingest.CHART, "d_items"),
@@ -35,24 +35,46 @@ def bronze_batch(spark: SparkSession, folder: str, sources=tuple(EXTRACTS)) -> D
     return ingest.union_sources([extract_source(spark, folder, s) for s in sources])
 
 
+def chart_month(ts) -> "F.Column":
+    """First day of the month of a timestamp, the bronze partition value."""
+    return F.trunc(F.to_date(ts), "month")
+
+
+def read_bronze(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored bronze table with its declared columns."""
+    stored = spark.read.schema(schemas.BRONZE_STORED).parquet(table_path)
+    return stored.select(*ingest.BRONZE_COLUMNS)
+
+
 def load_bronze(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     """Append to the bronze table the rows of ``batch`` whose load key is new.
 
-    Creates the table if absent.  The anti-join reads only the key columns of
-    the stored table, and the append is a single write job, so the load is
-    all-or-nothing and a re-run after a stop adds nothing twice.
+    Creates the table if absent.  The table is partitioned by source and
+    month, and the guard reads only the key columns of the partitions the
+    batch touches (the batch's months form a small set, bounded by the time
+    span), so an incremental load does not shuffle the whole history.  The
+    append is a single write job, so the load is all-or-nothing and a re-run
+    after a stop adds nothing twice.
     """
-    ensure_layer(spark, table_path, schemas.BRONZE)
-    stored = read_layer(spark, table_path, schemas.BRONZE)
-    fresh = ingest.new_rows_only(batch, stored)
-    sinks.write_table(fresh.select(*ingest.BRONZE_COLUMNS), table_path, "append")
+    batch = batch.select(*ingest.BRONZE_COLUMNS).withColumn("chart_month", chart_month(F.col("charttime")))
+    if not layer_exists(spark, table_path):
+        spark.createDataFrame([], schemas.BRONZE_STORED).write.mode("ignore") \
+            .partitionBy(*schemas.BRONZE_PARTITIONS).parquet(table_path)
+    touched = batch.select(*schemas.BRONZE_PARTITIONS).distinct().collect()
+    stored = spark.read.schema(schemas.BRONZE_STORED).parquet(table_path).where(
+        F.col("source_table").isin(sorted({r.source_table for r in touched}))
+        & F.col("chart_month").isin(sorted({r.chart_month for r in touched})))
+    keys = [*schemas.BRONZE_LOAD_KEY, "chart_month"]
+    fresh = batch.join(stored.select(*keys), keys, "left_anti")
+    sinks.write_table(fresh.select(*ingest.BRONZE_COLUMNS, "chart_month"), table_path, "append",
+                      partition_by=schemas.BRONZE_PARTITIONS)
 
 
 def refresh_bronze(spark: SparkSession, folder: str, table_path: str,
                    sources=tuple(EXTRACTS)) -> DataFrame:
     """Load the listed raw sources of ``folder`` into bronze in one unit of work."""
     load_bronze(spark, bronze_batch(spark, folder, sources), table_path)
-    return read_layer(spark, table_path, schemas.BRONZE)
+    return read_bronze(spark, table_path)
 
 
 def silver_rows(bronze: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +85,7 @@ def silver_rows(bronze: DataFrame, spark: SparkSession, folder: str) -> DataFram
 
 def refresh_silver(spark: SparkSession, bronze_path: str, folder: str, silver_path: str) -> DataFrame:
     """Rebuild the silver table from the stored bronze table; a re-run replaces it."""
-    bronze = read_layer(spark, bronze_path, schemas.BRONZE)
+    bronze = read_bronze(spark, bronze_path)
     sinks.write_table(silver_rows(bronze, spark, folder), silver_path, "replace")
     return read_layer(spark, silver_path, schemas.SILVER)
 

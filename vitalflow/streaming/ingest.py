@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from vitalflow import schemas
 from vitalflow.operators import ingest
 from vitalflow.plans import layers
-from vitalflow.sources.tables import ensure_layer, read_layer
 
 
 def source_stream(spark: SparkSession, folder: str, name: str, glob: str | None = None,
@@ -32,7 +31,6 @@ def start_bronze_ingest(spark: SparkSession, streams: dict[str, DataFrame],
                         dictionaries: dict[str, DataFrame], table_path: str,
                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the ingest of ``streams`` (source name -> stream) into the bronze table."""
-    ensure_layer(spark, table_path, schemas.BRONZE)
     shaped = []
     for name, stream in streams.items():
         spec, dict_name = layers.EXTRACTS[name]
@@ -51,4 +49,4 @@ def run_bronze_ingest(spark: SparkSession, streams: dict[str, DataFrame],
                       dictionaries: dict[str, DataFrame], table_path: str, checkpoint: str) -> DataFrame:
     """Ingest everything available now, then return the bronze table."""
     start_bronze_ingest(spark, streams, dictionaries, table_path, checkpoint).awaitTermination()
-    return read_layer(spark, table_path, schemas.BRONZE)
+    return layers.read_bronze(spark, table_path)

@@ -23,7 +23,8 @@ def start_silver(spark: SparkSession, bronze_path: str, mapping: DataFrame, limi
     The file sink commits each micro-batch with its own log, so every bronze
     row yields its silver row exactly once, also across a restart.
     """
-    bronze = spark.readStream.schema(schemas.BRONZE).parquet(bronze_path)
+    bronze = spark.readStream.schema(schemas.BRONZE_STORED).parquet(bronze_path) \
+        .select(*schemas.column_names(schemas.BRONZE))
     silver = standardize.standardize(bronze, mapping, limits)
     writer = silver.writeStream.format("parquet").option("path", silver_path) \
         .option("checkpointLocation", checkpoint).outputMode("append")
