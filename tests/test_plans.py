@@ -47,3 +47,23 @@ def test_pivot_and_window_aggregate_before_shuffling(spark, small):
     text = final_plan(gold.hourly_frame(queries._silver(spark, small)))
     assert "partial_avg" in text
     assert shuffles(text) <= 2
+
+
+def test_hot_subject_is_spread_over_days(spark):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from vitalflow.operators import impute
+    # Made-up hourly frame: one subject holds most rows, over many days.
+    t0 = dt.datetime(2180, 1, 1)
+    rows = [(1, t0 + dt.timedelta(hours=h), float(h) if h % 7 == 0 else None) for h in range(24 * 60)]
+    rows += [(s, t0 + dt.timedelta(hours=s), 1.0) for s in range(2, 40)]
+    hourly = spark.createDataFrame(rows, "subject_id bigint, time_window timestamp_ntz, x double")
+    hourly = hourly.withColumn(impute.SEGMENT, F.window("time_window", "1 day").start) \
+        .repartition("subject_id", impute.SEGMENT)
+    filled = impute.impute_locf(hourly, cols=["x"])
+    text = final_plan(filled)
+    assert shuffles(text.split("BroadcastExchange")[0]) <= 1
+    assert re.search(r"windowspecdefinition\(subject_id#\d+L, _segment#\d+", text)
+    assert re.search(r"hashpartitioning\(subject_id#\d+L, _segment#\d+", text)
+    got = {r.time_window: r.x for r in filled.where("subject_id = 1").collect()}
+    assert got[t0 + dt.timedelta(hours=13)] == 7.0 and got[t0 + dt.timedelta(hours=24 * 59 + 1)] is not None

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vitalflow import presets
 from vitalflow.functions.columns import floor_time, pao2_from_spo2, q
 from vitalflow.operators.quantiles import table_medians_row
+from vitalflow.workspace import checkpointed
 
 SEGMENT = "_segment"
 _SEG = SEGMENT
@@ -158,7 +159,7 @@ def impute_remaining(df: DataFrame, cols=presets.CONCEPT_NAMES, keys=("subject_i
     column in one task and broadcast to every task.  The input is read by
     several branches, so it is checkpointed once first.
     """
-    df = df.checkpoint(eager=True)
+    df = checkpointed(df)
     first = _fill_with_group_stat(df, cols, keys, stat)
     return _fill_with_table_stat(df, first, cols, stat)
 

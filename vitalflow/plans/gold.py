@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vitalflow import presets
 from vitalflow.operators import derive, impute, reshape, score, standardize
+from vitalflow.workspace import checkpointed
 
 SCORE_COLUMNS = ["sofa_score", "sofa_respiratory", "sofa_coagulation", "sofa_liver",
                  "sofa_cardiovascular", "sofa_cns", "sofa_renal"]
@@ -65,7 +66,7 @@ def run_gold(silver: DataFrame, config: GoldConfig) -> DataFrame:
     if config.derive and config.formulas:
         frame = derive.derive_columns(frame, config.formulas)
     if config.score:
-        frame = score.score_frame(frame.checkpoint(eager=True), config.score_spec)
+        frame = score.score_frame(checkpointed(frame), config.score_spec)
     return frame
 
 
@@ -93,7 +94,7 @@ def hourly_frame(silver: DataFrame, functions="mean", size: str = "1 hour",
 
 
 def _scored(frame: DataFrame, spec: presets.ScoreSpec, columns) -> DataFrame:
-    stored = frame.checkpoint(eager=True)
+    stored = checkpointed(frame)
     return score.score_frame(stored, spec).select(*columns, *SCORE_COLUMNS)
 
 

@@ -15,6 +15,7 @@ from vitalflow import schemas
 from vitalflow.operators import ingest, keyed, standardize
 from vitalflow.sources import sinks
 from vitalflow.sources.tables import layer_exists, read_layer, read_source
+from vitalflow.workspace import checkpointed
 
 EXTRACTS = {
     "chartevents": (ingest.CHART, "d_items"),
@@ -127,7 +128,7 @@ def upsert_version(spark: SparkSession, root: str, incoming: DataFrame, spec: st
     A batch with a repeated key fails before anything is written.  The batch
     is checkpointed first, so the key check and the merge read it once.
     """
-    incoming = incoming.checkpoint(eager=True)
+    incoming = checkpointed(incoming)
     keyed.assert_unique(incoming, keys)
     n = current_version(spark, root)
     current = read_current(spark, root, spec)

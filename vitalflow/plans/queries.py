@@ -18,7 +18,7 @@ from vitalflow.operators import score as scoring
 from vitalflow.plans import gold, layers
 from vitalflow.sources import csv_ingest, sinks
 from vitalflow.sources.tables import read_layer, read_source
-from vitalflow.workspace import new_run_folder
+from vitalflow.workspace import checkpointed, new_run_folder
 
 SOURCES = ("chartevents", "labevents", "inputevents", "outputevents")
 
@@ -349,8 +349,8 @@ def gold_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def sofa_long(spark: SparkSession, folder: str) -> DataFrame:
     """SOFA rows of the clinical score table with a risk class and JSON components."""
-    imputed = derive.derive_columns(impute.impute_locf(_hourly(spark, folder)),
-                                    [derive.PF_ROOM_AIR]).checkpoint(eager=True)
+    imputed = checkpointed(derive.derive_columns(impute.impute_locf(_hourly(spark, folder)),
+                                                 [derive.PF_ROOM_AIR]))
     mapping = read_source(spark, folder, "parameter_mapping")
     long = reshape.unpivot_long(imputed, mapping)
     pf = imputed.where(F.col("pf_room_air").isNotNull()).select(

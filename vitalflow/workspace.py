@@ -34,3 +34,9 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; runs never share files."""
     return f"{shared_root(spark)}/vitalflow/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """``df`` checkpointed (eagerly, reliably) into the session's shared folder."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
