@@ -131,8 +131,12 @@ def upsert_version(spark: SparkSession, root: str, incoming: DataFrame, spec: st
     incoming = checkpointed(incoming)
     keyed.assert_unique(incoming, keys)
     n = current_version(spark, root)
-    current = read_current(spark, root, spec)
-    merged = keyed.upsert(current, incoming.select(*current.columns), keys, update_cols)
+    columns = schemas.column_names(spec)
+    if n == 0:
+        merged = incoming.select(*columns)
+    else:
+        current = read_current(spark, root, spec)
+        merged = keyed.upsert(current, incoming.select(*columns), keys, update_cols)
     write_next_version(merged, root, n + 1)
     return read_current(spark, root, spec)
 

@@ -320,9 +320,20 @@ def _imputed_long(spark: SparkSession, folder: str) -> DataFrame:
 # --- gold tables ------------------------------------------------------------------
 
 
+DERIVED_INPUTS = tuple((n, c) for n, c in presets.CONCEPT_COLUMNS
+                       if c in (presets.SBP_CONCEPT_ID, presets.DBP_CONCEPT_ID, presets.HEART_RATE_CONCEPT_ID))
+
+
 def refresh_derived_parameters(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """Upsert MAP and shock index rows into the derived-parameter table at ``root``."""
-    rows = derive.long_derived(_imputed_long(spark, folder))
+    """Upsert MAP and shock index rows into the derived-parameter table at ``root``.
+
+    Only the three input concepts are turned into long rows; the others
+    would be dropped by the pairing anyway.
+    """
+    frame = impute.impute_locf(_hourly(spark, folder))
+    long = reshape.unpivot_long(frame, read_source(spark, folder, "parameter_mapping"),
+                                concepts=DERIVED_INPUTS)
+    rows = derive.long_derived(long)
     return layers.upsert_version(spark, root, rows, schemas.DERIVED_PARAMETERS,
                                  schemas.DERIVED_KEY, schemas.DERIVED_UPDATE)
 
