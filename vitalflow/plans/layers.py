@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,8 +103,10 @@ def current_version(spark: SparkSession, root: str) -> int:
         return 0
     try:
         v = spark.read.parquet(root).select(F.max("version")).first()[0]
-    except Exception:
-        return 0
+    except AnalysisException as exc:
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return 0
+        raise
     return int(v or 0)
 
 
