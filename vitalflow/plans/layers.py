@@ -9,7 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow import schemas
@@ -37,7 +37,7 @@ def bronze_batch(spark: SparkSession, folder: str, sources=tuple(EXTRACTS)) -> D
     return ingest.union_sources([extract_source(spark, folder, s) for s in sources])
 
 
-def chart_month(ts) -> "F.Column":
+def chart_month(ts: Column) -> Column:
     """First day of the month of a timestamp, the bronze partition value."""
     return F.trunc(F.to_date(ts), "month")
 
