@@ -112,3 +112,18 @@ def test_layered_refresh_is_repeatable(spark, small, scratch):
     assert first == set(second) and len(first) == len(second)
     assert layers.read_bronze(spark, f"{scratch}/bronze/clinical_parameters").count() == \
         layers.bronze_batch(spark, small).count()
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        east = queries.gold_daily_stats(spark, small).collect()
+        ids_east = keyed.assign_row_ids(layers.bronze_batch(spark, small)).select("id").collect()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        west = queries.gold_daily_stats(spark, small).collect()
+        ids_west = keyed.assign_row_ids(layers.bronze_batch(spark, small)).select("id").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert len(east) == len(west) and set(east) == set(west)
+    assert sorted(r.id for r in ids_east) == sorted(r.id for r in ids_west)
