@@ -47,26 +47,29 @@ def assign_row_ids(df: DataFrame, out: str = "id") -> DataFrame:
 
     Identical rows are numbered 1..n; the id hashes the content with that
     number, so it never depends on partitioning, time zone or rows of other
-    content.  To keep a large group of copies out of a single task, copies
-    are first numbered inside each input partition and then offset by the
-    copy counts of lower partitions, a small table of one row per content
-    and partition.
+    content.  Rows are counted per content and input partition with a hash
+    aggregate (no sort), and the copies are regenerated from the count.  Only
+    contents found in several input partitions need an offset, taken from a
+    small table of their per-partition counts, so a huge group of identical
+    rows is numbered by many tasks at once.
     """
     cols = df.columns
-    d = df.withColumn("_part", F.spark_partition_id())
-    content = [F.col(c) for c in cols]
-    local = Window.partitionBy(*content, F.col("_part")).orderBy(F.col("_part"))
-    d = d.withColumn("_local", F.row_number().over(local))
-    counts = d.groupBy(*cols, "_part").agg(F.max("_local").alias("_n"))
-    before = Window.partitionBy(*content).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*[F.col(c).alias(f"_k_{i}") for i, c in enumerate(cols)],
+    per_part = df.withColumn("_part", F.spark_partition_id()).groupBy(*cols, "_part") \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    spread = per_part.groupBy(*cols).agg(F.count(F.lit(1)).alias("_parts")).where(F.col("_parts") > 1) \
+        .drop("_parts")
+    shared = per_part.join(spread, [per_part[c].eqNullSafe(spread[c]) for c in cols], "left_semi")
+    before = Window.partitionBy(*[F.col(c) for c in cols]).orderBy("_part") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = shared.select(*[F.col(c).alias(f"_k_{i}") for i, c in enumerate(cols)],
                             F.col("_part").alias("_k_part"),
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     same = [F.col(c).eqNullSafe(F.col(f"_k_{i}")) for i, c in enumerate(cols)]
-    joined = d.join(offsets, same + [F.col("_part") == F.col("_k_part")], "inner")
-    copy_no = F.col("_local") + F.col("_offset")
+    numbered = per_part.join(offsets, same + [F.col("_part") == F.col("_k_part")], "left")
+    copies = numbered.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+    copy_no = F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_copy")
     ident = F.xxhash64(*[F.col(c) for c in cols], copy_no)
-    return joined.select(*[F.col(c) for c in cols], ident.alias(out))
+    return copies.select(*[F.col(c) for c in cols], ident.alias(out))
 
 
 def check_constraints(df: DataFrame, not_null=(), max_length=(), unique_key=()) -> DataFrame:
