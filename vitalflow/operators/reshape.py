@@ -9,8 +9,14 @@ from vitalflow import presets
 from vitalflow.functions.columns import floor_time, q
 from vitalflow.operators.joins import bounded_broadcast
 
+def exact_mean(c):
+    """Mean summed in 38-digit decimals: correctly rounded and independent of row order."""
+    return F.avg(c.cast("decimal(38,18)")).cast("double")
+
+
 _AGGREGATES = {
     "mean": F.avg,
+    "exact_mean": exact_mean,
     "median": F.median,
     "min": F.min,
     "max": F.max,
@@ -47,8 +53,10 @@ def window_aggregate(wide: DataFrame, keys=("subject_id",), time: str = "chartti
                      columns=presets.CONCEPT_NAMES, out_time: str = "time_window") -> DataFrame:
     """Floor time to epoch-aligned windows of ``size`` and aggregate every column.
 
-    ``functions`` is one of mean, median, min, max, sum for every column, or a
-    dict naming one per column.  Aggregates skip NULLs; only windows holding
+    ``functions`` is one of mean, exact_mean, median, min, max, sum for every
+    column, or a dict naming one per column.  ``exact_mean`` costs more but
+    gives the same value whatever the row order, which matters when a mean
+    is compared with band edges.  Aggregates skip NULLs; only windows holding
     at least one input row appear.  An unknown function name is rejected.
     """
     keys = list(keys)

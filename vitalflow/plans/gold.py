@@ -133,8 +133,12 @@ def run_median(silver: DataFrame) -> DataFrame:
 
 
 def run_last_value(silver: DataFrame) -> DataFrame:
-    """Daily means, as-of fill per subject, reversed lists (the inverted score)."""
-    frame = impute.impute_asof(hourly_frame(silver, size="1 day"))
+    """Daily means, as-of fill per subject, reversed lists (the inverted score).
+
+    Daily means are summed exactly, so a mean on a band edge is scored the
+    same whatever the order of its rows.
+    """
+    frame = impute.impute_asof(hourly_frame(silver, functions="exact_mean", size="1 day"))
     frame = derive.derive_columns(frame, [derive.PF_ROOM_AIR])
     return _scored(frame, presets.SOFA_LAST_VALUE,
                    ["subject_id", "time_window", "pf_room_air", "map_measured", "platelets",

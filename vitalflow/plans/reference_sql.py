@@ -78,8 +78,11 @@ GROUP BY subject_id, charttime
 """
 
 
-def _window_rows(fn: str, bucket: str = "date_trunc('hour', charttime)") -> str:
-    cols = ",\n       ".join(f"CAST({fn}({n}) AS DOUBLE) AS {n}" for n in _NAMES)
+def _window_rows(fn: str, bucket: str = "date_trunc('hour', charttime)", exact: bool = False) -> str:
+    if exact:
+        cols = ",\n       ".join(f"CAST({fn}(CAST({n} AS DECIMAL(38,18))) AS DOUBLE) AS {n}" for n in _NAMES)
+    else:
+        cols = ",\n       ".join(f"CAST({fn}({n}) AS DOUBLE) AS {n}" for n in _NAMES)
     return f"""
 SELECT subject_id, {bucket} AS time_window,
        {cols}
@@ -217,7 +220,7 @@ FROM stay_wide GROUP BY subject_id, hadm_id, stay_id, date_trunc('day', charttim
 
 def _last_value_ctes(silver_name: str = "silver") -> dict:
     ctes = {"wide": WIDE_ROWS.replace("FROM silver", f"FROM {silver_name}"),
-            "daily": _window_rows("AVG", "date_trunc('day', charttime)").replace("hourly", "daily")}
+            "daily": _window_rows("AVG", "date_trunc('day', charttime)", exact=True)}
     asof = ",\n       ".join(
         f"COALESCE({n}, last_value({n} IGNORE NULLS) OVER (PARTITION BY subject_id ORDER BY time_window "
         "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))" + f" AS {n}" for n in _NAMES)
