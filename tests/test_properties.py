@@ -10,6 +10,7 @@ from vitalflow.plans import gold, layers, queries
 from vitalflow.sources.tables import read_source
 
 
+# Every observation row built in this module is made up for the tests.
 def test_bronze_reload_adds_nothing(spark, small, scratch):
     path = f"{scratch}/bronze"
     first = layers.refresh_bronze(spark, small, path).count()

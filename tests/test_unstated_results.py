@@ -10,6 +10,7 @@ from vitalflow.operators import score
 from vitalflow.plans import queries
 
 
+# Every observation row built in this module is made up for the tests.
 def _rank_ok(values, v, q, slack=0.01):
     values = sorted(values)
     n = len(values)

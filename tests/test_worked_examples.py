@@ -9,6 +9,7 @@ from vitalflow import presets, schemas
 from vitalflow.functions.columns import pao2_from_spo2, parse_number
 from vitalflow.operators import derive, impute, keyed, reshape, score, standardize
 
+# Every observation row built in this module is made up for the tests.
 T0 = dt.datetime(2180, 1, 1, 8, 0)
 
 
