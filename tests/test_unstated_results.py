@@ -149,3 +149,17 @@ def test_sofa_full_hourly_rows_match_hourly_frame(spark, small):
     assert out.count() == hourly.count()
     assert out.select("subject_id", "time_window").exceptAll(hourly.select("subject_id", "time_window")).count() == 0
     assert out.where(F.col("time_window") < F.lit(dt.datetime(2100, 1, 1))).count() == 0
+
+
+def test_concept_run_flags_charted_modes_in_shifted_windows(spark, small):
+    from vitalflow.operators import derive, reshape
+    from vitalflow import presets
+    bronze = queries._bronze(spark, small)
+    wide = reshape.pivot_wide(queries._silver(spark, small))
+    windows = reshape.window_aggregate(wide, size="4 hours", offset="1 hour",
+                                       functions=presets.PER_CONCEPT_FUNCTIONS)
+    flagged = derive.derive_ventilation(windows, bronze, size="4 hours", offset="1 hour")
+    modes = bronze.where("itemid = 224688 AND value IS NOT NULL AND trim(value) <> ''").select(
+        "subject_id", F.window("charttime", "4 hours", startTime="1 hour").start.alias("time_window")).distinct()
+    hits = flagged.join(modes, ["subject_id", "time_window"], "left_semi")
+    assert hits.count() > 0 and hits.where("ventilation <> 1").count() == 0

@@ -56,16 +56,18 @@ def coerce_numeric(df: DataFrame, column: str = "value", out: str = "value_numer
 def derive_ventilation(windows: DataFrame, bronze: DataFrame, keys=("subject_id",),
                        time: str = "time_window", size: str = "1 hour",
                        status: str = "vent_status",
-                       mode_item: int = presets.VENTILATOR_MODE_ITEM) -> DataFrame:
+                       mode_item: int = presets.VENTILATOR_MODE_ITEM,
+                       offset: str | None = None) -> DataFrame:
     """1 when the window's ventilation status is above 0 or a ventilator mode was charted.
 
     Charted modes are text, so they come from bronze: the distinct windows of
-    non-blank mode rows are joined to the frame (a left join on key and time).
+    non-blank mode rows (same ``size`` and ``offset`` as the frame) are joined
+    to the frame (a left join on key and time).
     """
     keys = list(keys)
     modes = bronze.where((F.col("itemid") == F.lit(mode_item)) & F.col("value").isNotNull()
                          & (F.trim(F.col("value")) != F.lit(""))) \
-        .select(*keys, floor_time(F.col("charttime"), size).alias(time)).distinct() \
+        .select(*keys, floor_time(F.col("charttime"), size, offset).alias(time)).distinct() \
         .withColumn("_mode", F.lit(True))
     joined = windows.join(modes, [*keys, time], "left")
     flag = F.when((q(status) > 0) | F.col("_mode").isNotNull(), F.lit(1)).otherwise(F.lit(0))

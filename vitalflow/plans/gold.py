@@ -203,7 +203,7 @@ def concept_run(silver: DataFrame, bronze: DataFrame, limits: DataFrame,
     wide = reshape.pivot_wide(masked)
     windows = reshape.window_aggregate(wide, size="4 hours", offset="1 hour",
                                        functions=presets.PER_CONCEPT_FUNCTIONS)
-    flagged = derive.derive_ventilation(windows, bronze, size="4 hours")
+    flagged = derive.derive_ventilation(windows, bronze, size="4 hours", offset="1 hour")
     filled = impute.impute_tiered(flagged)
     filled = derive.derive_columns(filled, [derive.MAP_DERIVED, derive.PF_RATIO])
     urine = derive.trailing_sum(masked.where(F.col("concept_id") == presets.URINE_CONCEPT_ID)
