@@ -66,9 +66,11 @@ def _carry(df: DataFrame, cols, keys, time: str, tiebreak, segment, direction: s
         pick(F.col(f"_local_{i}"), _order_struct(order)).alias(f"_edge_{i}") for i in range(len(cols))])
     w2 = Window.partitionBy(*keys).orderBy(F.col(_SEG) if forward else F.col(_SEG).desc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(*keys, _SEG, *[
+    carried = summary.select(*[F.col(k).alias(f"_key_{j}") for j, k in enumerate(keys)],
+                             F.col(_SEG).alias("_key_seg"), *[
         F.last(f"_edge_{i}", ignorenulls=True).over(w2).alias(f"_carry_{i}") for i in range(len(cols))])
-    joined = filled.join(carried, [*keys, _SEG], "left")
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{j}")) for j, k in enumerate(keys)]
+    joined = filled.join(carried, same + [F.col(_SEG) == F.col("_key_seg")], "left")
     out = joined.withColumns({
         c: F.coalesce(q(c), F.col(f"_local_{i}"), F.col(f"_carry_{i}")) for i, c in enumerate(cols)})
     return out.select(*df.columns)
