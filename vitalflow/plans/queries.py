@@ -445,8 +445,12 @@ def gold_concept_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sofa_full(spark: SparkSession, folder: str) -> DataFrame:
-    """Full six-organ SOFA per subject and hour, the score to recommend."""
-    return gold.sofa_full_hourly(_silver(spark, folder), _bronze(spark, folder),
+    """Full six-organ SOFA per subject and hour, the score to recommend.
+
+    Implausible values are masked first, so a mistyped entry cannot score.
+    """
+    silver = standardize.mask_outliers(_silver(spark, folder), read_source(spark, folder, "physiological_limits"))
+    return gold.sofa_full_hourly(silver, _bronze(spark, folder),
                                  read_source(spark, folder, "inputevents"))
 
 
