@@ -54,12 +54,16 @@ def run_gold(silver: DataFrame, config: GoldConfig) -> DataFrame:
     """
     keys = config.keys
     frame, time = silver, "charttime"
-    if config.pivot:
-        frame = reshape.pivot_wide(frame, keys=keys)
-    if config.aggregate:
-        frame = reshape.window_aggregate(frame, keys=keys, time=time, size=config.window,
-                                         functions=config.window_function, offset=config.window_offset)
+    if config.pivot and config.aggregate and config.window_offset is None:
+        frame = hourly_frame(silver, functions=config.window_function, size=config.window, keys=keys)
         time = "time_window"
+    else:
+        if config.pivot:
+            frame = reshape.pivot_wide(frame, keys=keys)
+        if config.aggregate:
+            frame = reshape.window_aggregate(frame, keys=keys, time=time, size=config.window,
+                                             functions=config.window_function, offset=config.window_offset)
+            time = "time_window"
     if config.impute:
         frame = impute.impute(frame, config.impute_method, keys=keys, time=time,
                               constant=config.impute_constant)
@@ -93,43 +97,46 @@ def hourly_frame(silver: DataFrame, functions="mean", size: str = "1 hour",
     return reshape.window_aggregate(wide, keys=[*keys, SEGMENT], size=size, functions=functions)
 
 
-def _scored(frame: DataFrame, spec: presets.ScoreSpec, columns) -> DataFrame:
-    stored = checkpointed(frame)
-    return score.score_frame(stored, spec).select(*columns, *SCORE_COLUMNS)
+STAY_KEYS = ("subject_id", "hadm_id", "stay_id")
+
+# The compatibility presets as gold-run configurations.
+DEFAULT = GoldConfig(score_spec=presets.SOFA_DEFAULT)
+FORWARD_FILL = GoldConfig(formulas=derive.STANDARD_FORMULAS, score_spec=presets.SOFA_FORWARD_FILL)
+MEDIAN = GoldConfig(keys=STAY_KEYS, window="1 day", window_function="median", impute_method="median",
+                    formulas=(derive.MAP_DERIVED,), score_spec=presets.SOFA_MEDIAN)
+LAST_VALUE = GoldConfig(window="1 day", window_function="exact_mean", impute_method="last",
+                        formulas=(derive.PF_ROOM_AIR,), score_spec=presets.SOFA_LAST_VALUE)
+
+
+def _result(scored: DataFrame, columns) -> DataFrame:
+    return scored.select(*columns, *SCORE_COLUMNS)
 
 
 def run_default(silver: DataFrame) -> DataFrame:
     """Hourly means, carry forward per subject, five components (no respiratory input)."""
-    frame = impute.impute_locf(hourly_frame(silver))
-    return _scored(frame, presets.SOFA_DEFAULT, ["subject_id", "time_window", "map_measured",
-                                                 "bilirubin", "platelets", "creatinine", "gcs_total"])
+    return _result(run_gold(silver, DEFAULT), ["subject_id", "time_window", "map_measured",
+                                               "bilirubin", "platelets", "creatinine", "gcs_total"])
 
 
 def forward_fill_frame(silver: DataFrame) -> DataFrame:
     """Hourly means, carry forward per subject, then the standard formula columns."""
-    return derive.derive_columns(impute.impute_locf(hourly_frame(silver)))
+    return run_gold(silver, GoldConfig(formulas=derive.STANDARD_FORMULAS, score=False))
 
 
 def run_forward_fill(silver: DataFrame) -> DataFrame:
     """Hourly SOFA with room-air oxygenation ratio and derived mean pressure."""
-    return _scored(forward_fill_frame(silver), presets.SOFA_FORWARD_FILL,
+    return _result(run_gold(silver, FORWARD_FILL),
                    ["subject_id", "time_window", "pf_room_air", "map_derived", "platelets",
                     "bilirubin", "creatinine", "gcs_total"])
 
 
-STAY_KEYS = ("subject_id", "hadm_id", "stay_id")
-
-
 def run_median(silver: DataFrame) -> DataFrame:
     """Daily medians per ICU stay, median fill per stay; only cns has an input.
 
     Keyed by stay, rows without admission or stay (hence all labs) drop out
     at the pivot.
     """
-    daily = hourly_frame(silver, functions="median", size="1 day", keys=STAY_KEYS)
-    frame = derive.derive_columns(impute.impute_median(daily, keys=STAY_KEYS),
-                                  [derive.MAP_DERIVED])
-    return _scored(frame, presets.SOFA_MEDIAN, [*STAY_KEYS, "time_window", "gcs_total", "map_derived"])
+    return _result(run_gold(silver, MEDIAN), [*STAY_KEYS, "time_window", "gcs_total", "map_derived"])
 
 
 def run_last_value(silver: DataFrame) -> DataFrame:
@@ -138,9 +145,7 @@ def run_last_value(silver: DataFrame) -> DataFrame:
     Daily means are summed exactly, so a mean on a band edge is scored the
     same whatever the order of its rows.
     """
-    frame = impute.impute_asof(hourly_frame(silver, functions="exact_mean", size="1 day"))
-    frame = derive.derive_columns(frame, [derive.PF_ROOM_AIR])
-    return _scored(frame, presets.SOFA_LAST_VALUE,
+    return _result(run_gold(silver, LAST_VALUE),
                    ["subject_id", "time_window", "pf_room_air", "map_measured", "platelets",
                     "bilirubin", "creatinine", "gcs_total"])
 
