@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitalflow.llm import exact_dedup, simhash
+from vitalflow.llm import bpe, embeddings, exact_dedup, licenses, packing, pii, simhash, toxicity
 from vitalflow.llm.tables import read_table
 
 
@@ -16,3 +17,50 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document."""
+    return pii.personal_data(read_table(spark, folder, "documents"))
+
+
+#: Documents are dealt to this many folds by a checksum of their id; the first is held out for measuring scores.
+FOLDS = 5
+
+
+def held_out() -> Column:
+    """Whether a document is held out from learning."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % FOLDS == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
+    """The toxicity classifier learned from all but the held-out documents."""
+    learned = [read_table(spark, folder, name).where(~held_out()) for name in ("documents", "labels")]
+    return toxicity.train(*learned)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, and whether it was held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", held_out().alias("held_out"))
+    scored = toxicity.score(docs, toxicity_model(spark, folder))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens."""
+    return packing.packed_documents(read_table(spark, folder, "documents"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, with digests of the ids and of the text decoded from them."""
+    return bpe.round_trip(read_table(spark, folder, "documents"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices of every document."""
+    return licenses.license_labels(read_table(spark, folder, "documents"))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every embedding."""
+    return embeddings.near_duplicates(read_table(spark, folder, "embeddings"))

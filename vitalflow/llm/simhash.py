@@ -80,14 +80,10 @@ def _refine(mask: int) -> list[int]:
 
 def index_lists(spark: SparkSession, prints: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
     """``(mask, key, fingerprint)``: lists in which every pair within the distance meets at least once."""
-    lists, masks, done = prints.select(F.lit(0).cast("long").alias("mask"), "fingerprint"), [0], []
+    masks, done = _refine(0), []
+    lists = prints.select(F.explode(F.array(*map(F.lit, map(_signed, masks)))).alias("mask"), "fingerprint")
     while True:
-        children = {mask: _refine(mask) for mask in masks}
-        table = spark.createDataFrame([(_signed(m), _signed(c)) for m, cs in children.items() for c in cs],
-                                      "mask long, child long")
-        lists = lists.join(F.broadcast(table), "mask").select(
-            F.col("child").alias("mask"), F.col("child").bitwiseAND(F.col("fingerprint")).alias("key"), "fingerprint")
-        masks = sorted({c for cs in children.values() for c in cs})
+        lists = lists.select("mask", F.col("mask").bitwiseAND(F.col("fingerprint")).alias("key"), "fingerprint")
         if 64 - min(m.bit_count() for m in masks) <= limit.bit_length() - 1:
             return union_all([*done, lists])
         lists = stored(lists, "index")
@@ -95,7 +91,12 @@ def index_lists(spark: SparkSession, prints: DataFrame, limit: int = LIST_LIMIT)
         if full.isEmpty():
             return union_all([*done, lists])
         done.append(lists.join(full, ["mask", "key"], "left_anti"))
-        lists = lists.join(full, ["mask", "key"], "left_semi").select("mask", "fingerprint")
+        children = {mask: _refine(mask) for mask in masks}
+        table = spark.createDataFrame([(_signed(m), _signed(c)) for m, cs in children.items() for c in cs],
+                                      "mask long, child long")
+        masks = sorted({c for cs in children.values() for c in cs})
+        lists = lists.join(full, ["mask", "key"], "left_semi").join(F.broadcast(table), "mask").select(
+            F.col("child").alias("mask"), "fingerprint")
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
