@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.llm import bpe, embeddings, exact_dedup, licenses, packing, pii, simhash, toxicity
+from vitalflow.llm import bpe, embeddings, exact_dedup, licenses, packing, passages, pii, simhash, toxicity
+from vitalflow.llm import quality as perplexity
 from vitalflow.llm.tables import read_table
 
 
@@ -64,3 +65,16 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every embedding."""
     return embeddings.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under text that reviewers trust, and whether it is kept."""
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
+    good = good.where(~held_out()).withColumn("good", F.lit(True))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang").join(good, "doc_id", "left")
+    return perplexity.rate(docs, F.col("good"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of at least 50 words that documents share."""
+    return passages.shared_passages(read_table(spark, folder, "documents"))
