@@ -15,15 +15,16 @@ models are trained on different parts of the unlabelled text and averaged.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalflow.llm.tables import stored
+
 #: Documents of each kind that the classifiers are fitted on, at most.
 SAMPLE_DOCS = 6_000
 #: Features that enter the models, at most, and the least score of their association with toxic text.
@@ -61,19 +62,13 @@ def features(text: str) -> set[str]:
     return words.union(*({w[:n] + "-" for w in words if len(w) >= n} for n in STEMS))
 
 
-def _association(toxic: np.ndarray, rest: np.ndarray, n_toxic: int, n_rest: int) -> np.ndarray:
-    """Standard score of the difference between two document frequencies."""
-    pooled = (toxic + rest + 1) / (n_toxic + n_rest + 2)
-    return (toxic / n_toxic - rest / n_rest) / np.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_rest))
-
-
-def _matrix(documents: list[set[str]], number: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct rows of zeros and ones over the documents, and the share of documents with each."""
-    rows = Counter(frozenset(words & number.keys()) for words in documents)
+def _matrix(rows: list[tuple[frozenset[str], int]], number: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of zeros and ones for distinct sets of features, and the share of documents with each."""
     found = np.zeros((len(rows), len(number)))
-    for at, words in enumerate(rows):
-        found[at, [number[w] for w in words]] = 1
-    return found, np.array(list(rows.values())) / len(documents)
+    for at, (names, _) in enumerate(rows):
+        found[at, [number[name] for name in names]] = 1
+    counts = np.array([n for _, n in rows], float)
+    return found, counts / counts.sum()
 
 
 def _fit(toxic: tuple, rest: tuple, prior: float) -> tuple[np.ndarray, float]:
@@ -97,34 +92,29 @@ def _fit(toxic: tuple, rest: tuple, prior: float) -> tuple[np.ndarray, float]:
     return theta[:-1], float(theta[-1])
 
 
-def fit(toxic: list[str], unlabelled: list[str], prior: float) -> Model:
-    """The averaged classifier; without toxic or unlabelled text every score is the prior."""
+def fit(toxic: list[tuple[frozenset[str], int]], rest: list[tuple[frozenset[str], int, int]], prior: float) -> Model:
+    """The averaged classifier, from sets of features with numbers of documents.
+
+    Unlabelled sets also carry their part; each model leaves one part out.
+    Without features, or without one kind of document, every score is the prior.
+    """
     prior = float(np.clip(prior, *PRIORS))
-    base = float(np.log(prior / (1 - prior)))
-    if not toxic or not unlabelled:
-        return Model({}, base)
-    found = [[features(text) for text in texts] for texts in (toxic, unlabelled)]
-    names = sorted(set().union(*found[0]))
-    number = {name: k for k, name in enumerate(names)}
-    counts = [np.zeros(len(names)), np.zeros(len(names))]
-    for count, documents in zip(counts, found):
-        for words in documents:
-            count[[number[w] for w in words & number.keys()]] += 1
-    strength = _association(*counts, *map(len, found))
-    best = [k for k in np.argsort(-strength, kind="stable")[:MAX_FEATURES] if strength[k] >= MIN_ASSOCIATION]
-    number = {names[k]: at for at, k in enumerate(best)}
-    if not number:
-        return Model({}, base)
-    toxic_rows = _matrix(found[0], number)
-    parts = [[words for k, words in enumerate(found[1]) if k % MODELS != m] or found[1] for m in range(MODELS)]
-    fits = [_fit(toxic_rows, _matrix(part, number), prior) for part in parts]
+    number = {name: k for k, name in enumerate(sorted(set().union(*(names for names, *_ in toxic))))}
+    if not number or not rest:
+        return Model({}, float(np.log(prior / (1 - prior))))
+    positive = _matrix(toxic, number)
+    parts = [[(names & number.keys(), n) for names, n, part in rest if part != m] or [(names & number.keys(), n) for names, n, _ in rest]
+             for m in range(MODELS)]
+    fits = [_fit(positive, _matrix(part, number), prior) for part in parts]
     weights = np.mean([w for w, _ in fits], axis=0)
     return Model({name: float(weights[k]) for name, k in number.items()}, float(np.mean([b for _, b in fits])))
 
 
-def _sample(df: DataFrame, size: int, order: Column) -> list[str]:
-    """Texts of the ``size`` rows with the smallest hashes."""
-    return [r.text for r in df.orderBy(order).limit(size).select("text").collect()]
+def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [list(features(text)) for text in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["toxic"], batch["part"], pa.array(found, pa.list_(pa.string()))],
+                                         names=["toxic", "part", "features"])
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
@@ -132,15 +122,35 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
 
     ``labels`` holds ``doc_id`` and ``toxic``; its other rows only tell the class
     prior.  Missing ids, labels and texts are left out.  Rows are chosen by a hash
-    of their id, so the same tables give the same model.
+    of their id, so the same tables give the same model.  Spark finds the features
+    that toxic texts have much more often than others; only the sets of these
+    reach the driver.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
     order = F.xxhash64("doc_id")
-    texts = docs.select("doc_id", F.col("text")).where("text is not null")
-    some = known.where("toxic = 1").orderBy(order).limit(sample_docs)
-    toxic = _sample(texts.join(some, "doc_id", "left_semi"), sample_docs, order)
-    return fit(toxic, _sample(texts, 2 * sample_docs, order), prior)
+    texts = docs.where("text is not null and doc_id is not null").select("doc_id", "text")
+    chosen = known.where("toxic = 1").select("doc_id", F.lit(1).alias("toxic")).orderBy(order).limit(sample_docs).union(
+        texts.select("doc_id", F.lit(0)).orderBy(order).limit(2 * sample_docs))
+    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(MODELS)).cast("int").alias("part")
+    sample = stored(texts.join(chosen, "doc_id").select("toxic", part, "text").mapInArrow(
+        _with_features, "toxic int, part int, features array<string>"), "toxic_features")
+
+    sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    n_toxic, n_rest = sizes.get(1, 0), sizes.get(0, 0)
+    if not n_toxic or not n_rest:
+        return fit([], [], prior)
+    counts = sample.select("toxic", F.explode("features").alias("name")).groupBy("name").agg(
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("rest"))
+    pooled = (F.col("toxic") + F.col("rest") + 1) / (n_toxic + n_rest + 2)
+    spread = F.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_rest))
+    strength = (F.col("toxic") / n_toxic - F.col("rest") / n_rest) / spread
+    best = counts.where((F.col("toxic") > 1) & (strength >= MIN_ASSOCIATION)).orderBy(strength.desc(), "name").limit(MAX_FEATURES)
+    names = [r.name for r in best.select("name").collect()]
+    kept = F.array_sort(F.array_intersect("features", F.array(*map(F.lit, names)).cast("array<string>")))
+    rows = sample.groupBy("toxic", "part", kept.alias("names")).count().collect()
+    return fit([(frozenset(r.names), r["count"]) for r in rows if r.toxic],
+               [(frozenset(r.names), r["count"], r.part) for r in rows if not r.toxic], prior)
 
 
 def score(df: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
