@@ -255,3 +255,31 @@ def test_gold_config_steps_switch_off(spark):
     assert raw.count() == 3
     scored = gold.run_gold(long, gold.GoldConfig(score_spec=presets.SOFA_DEFAULT)).collect()
     assert all(r.sofa_score is not None for r in scored)
+
+
+def test_numbers_lose_white_space_and_must_be_finite(spark):
+    texts = ["\t12", "3.5\n", " 1e2 ", "1e999", "-1e999", "1 2", "", None]  # made up for the test
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_number(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [12.0, 3.5, 100.0, None, None, None, None, None]
+
+
+def test_row_ids_tell_where_a_value_is_missing(spark):
+    rows = [(1, None, None), (None, 1, None), (None, None, 1), (1, None, None)]
+    ids = keyed.assign_row_ids(spark.createDataFrame(rows, "a long, b long, c long")).collect()
+    assert len({r.id for r in ids}) == 4
+
+
+def test_oxygen_percentages_become_fractions(spark):
+    rows = [(42869590, 40.0), (42869590, 0.5), (42869590, 1.0), (42869590, 400.0), (1, 40.0)]
+    out = standardize.oxygen_fractions(spark.createDataFrame(rows, "concept_id long, value double")).collect()
+    assert [r.value for r in out] == [0.4, 0.5, 1.0, 400.0, 40.0]
+
+
+def test_a_version_without_its_mark_is_not_current(spark, scratch):
+    from pathlib import Path
+
+    from vitalflow.plans import layers
+    spark.range(100).write.parquet(f"{scratch}/version=1/attempt=a")
+    spark.range(3).write.parquet(f"{scratch}/version=2/attempt=b")
+    Path(scratch, "version=2/attempt=b/_SUCCESS").unlink()
+    assert layers.read_current(spark, scratch, "id long").count() == 100

@@ -33,14 +33,10 @@ def floor_time(ts: Column, size: str, offset: str | None = None) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """``text`` read as a finite decimal number after trimming; NULL otherwise."""
-    t = F.trim(text)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-
-
-def safe_divide(a: Column, b: Column) -> Column:
-    """Division that yields NULL for a NULL operand or a zero divisor."""
-    return F.try_divide(a, b)
+    """``text`` read as a finite decimal number without surrounding white space; NULL otherwise."""
+    t = F.regexp_replace(text, r"^\s+|\s+$", "")
+    number = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def pao2_from_spo2(spo2: Column) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalflow import presets, schemas
-from vitalflow.operators.joins import bounded_broadcast
 
 BRONZE_COLUMNS = schemas.column_names(schemas.BRONZE)
 
@@ -55,7 +54,7 @@ def extract(events: DataFrame, dictionary: DataFrame, spec: Extract) -> DataFram
     """Rows of ``events`` whose item is on ``spec.items`` and in ``dictionary``, in bronze layout."""
     items = list(spec.items)
     kept = events.where(F.col("itemid").isin(items))
-    labels = bounded_broadcast(
+    labels = (
         dictionary.where(F.col("itemid").isin(items)).select("itemid", F.col("label").alias("parameter_name")))
     joined = kept.join(labels, "itemid", "inner")
     value = F.col(spec.value_column)

@@ -68,7 +68,9 @@ def assign_row_ids(df: DataFrame, out: str = "id") -> DataFrame:
     numbered = per_part.join(offsets, same + [F.col("_part") == F.col("_k_part")], "left")
     copies = numbered.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
     copy_no = F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_copy")
-    ident = F.xxhash64(*[F.col(c) for c in cols], copy_no)
+    # the hash passes over NULLs, so their places are hashed as well
+    missing = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in cols])
+    ident = F.xxhash64(*[F.col(c) for c in cols], missing, copy_no)
     return copies.select(*[F.col(c) for c in cols], ident.alias(out))
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from vitalflow import presets
 from vitalflow.functions.columns import floor_time, q
-from vitalflow.operators.joins import bounded_broadcast
 
 def exact_mean(c):
     """Mean summed in 38-digit decimals: correctly rounded and independent of row order."""
@@ -84,7 +83,7 @@ def unpivot_long(wide: DataFrame, mapping: DataFrame, keys=("subject_id",),
     long = wide.unpivot(keys + [time], names, "_column", "value").where(F.col("value").isNotNull())
     ids = F.create_map(*[x for n, cid in concepts if n in names for x in (F.lit(n), F.lit(cid))])
     long = long.withColumn("concept_id", ids[F.col("_column")].cast("bigint"))
-    concept_names = bounded_broadcast(mapping.groupBy(
+    concept_names = (mapping.groupBy(
         F.col("target_concept_id").cast("bigint").alias("concept_id")).agg(
         F.min("target_concept_name").alias("concept_name")))
     return long.join(concept_names, "concept_id", "left").select(

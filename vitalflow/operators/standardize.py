@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalflow import presets, schemas
-from vitalflow.operators.joins import bounded_broadcast
 
 SILVER_COLUMNS = schemas.column_names(schemas.SILVER)
 
@@ -59,11 +58,11 @@ def standardize(bronze: DataFrame, mapping: DataFrame, limits: DataFrame,
     Unmapped items vanish (inner join); concepts without limits are never
     outliers (left join).  ``is_error`` is carried from bronze, not filtered.
     """
-    m = bounded_broadcast(mapping.select(
+    m = (mapping.select(
         F.col("source_itemid").cast("bigint").alias("itemid"),
         F.col("target_concept_id").cast("bigint").alias("concept_id"),
         F.col("target_concept_name").alias("concept_name")))
-    lim = bounded_broadcast(limits.select(
+    lim = (limits.select(
         F.col("concept_id").cast("bigint"), "min_value", "max_value"))
     rows = bronze.where(F.col("valuenum").isNotNull()).join(m, "itemid", "inner")
     rows = rows.join(lim, "concept_id", "left")
@@ -83,6 +82,13 @@ def select_clean_concepts(silver: DataFrame, names=presets.CLEAN_CONCEPT_NAMES)
     return silver.where((F.col("is_outlier") == F.lit(False)) & F.col("concept_name").isin(list(names)))
 
 
+def oxygen_fractions(silver: DataFrame) -> DataFrame:
+    """Inspired oxygen charted as a percentage (above 1, up to 100) turned into a fraction."""
+    value = F.col("value")
+    percent = (F.col("concept_id") == presets.FIO2_CONCEPT_ID) & (value > 1) & (value <= 100)
+    return silver.withColumn("value", F.when(percent, value / 100).otherwise(value))
+
+
 def mask_outliers(silver: DataFrame, limits: DataFrame,
                   exclude_concepts=(presets.SODIUM_CONCEPT_ID,)) -> DataFrame:
     """Set values outside their concept's valid range to NULL, keeping every row.
@@ -90,7 +96,7 @@ def mask_outliers(silver: DataFrame, limits: DataFrame,
     The valid ranges are the limit rows minus ``exclude_concepts``; concepts
     without a range keep their value.
     """
-    ranges = bounded_broadcast(limits.where(~F.col("concept_id").isin(list(exclude_concepts))).select(
+    ranges = (limits.where(~F.col("concept_id").isin(list(exclude_concepts))).select(
         F.col("concept_id").cast("bigint"),
         F.col("min_value").alias("_lo"), F.col("max_value").alias("_hi")))
     joined = silver.join(ranges, "concept_id", "left")

@@ -199,12 +199,12 @@ def concept_run(silver: DataFrame, bronze: DataFrame, limits: DataFrame,
                 inputevents: DataFrame) -> DataFrame:
     """Per-concept run ending in full SOFA.
 
-    Outliers are masked, four-hour windows shifted by one hour take one
+    Oxygen percentages become fractions, outliers are masked, four-hour windows shifted by one hour take one
     declared function per concept, ventilation is flagged before imputation,
     imputation is tiered, then 24-hour urine, hours of stay and vasopressor
     rates feed :func:`vitalflow.operators.score.sofa_full`.
     """
-    masked = standardize.mask_outliers(silver, limits)
+    masked = standardize.mask_outliers(standardize.oxygen_fractions(silver), limits)
     wide = reshape.pivot_wide(masked)
     windows = reshape.window_aggregate(wide, size="4 hours", offset="1 hour",
                                        functions=presets.PER_CONCEPT_FUNCTIONS)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +54,8 @@ def load_bronze(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     month, and the guard reads only the key columns of the partitions the
     batch touches (the batch's months form a small set, bounded by the time
     span), so an incremental load does not shuffle the whole history.  The
-    append is a single write job, so the load is all-or-nothing and a re-run
-    after a stop adds nothing twice.
+    append is a single write job.  Rows are gathered by source and month before
+    the write, so the number of files follows the size of the data.
     """
     batch = batch.select(*ingest.BRONZE_COLUMNS).withColumn("chart_month", chart_month(F.col("charttime")))
     if not layer_exists(spark, table_path):
@@ -68,7 +67,8 @@ def load_bronze(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
         & F.col("chart_month").isin(sorted({r.chart_month for r in touched})))
     keys = [*schemas.BRONZE_LOAD_KEY, "chart_month"]
     fresh = batch.join(stored.select(*keys), keys, "left_anti")
-    sinks.write_table(fresh.select(*ingest.BRONZE_COLUMNS, "chart_month"), table_path, "append",
+    fresh = fresh.select(*ingest.BRONZE_COLUMNS, "chart_month").hint("rebalance", *schemas.BRONZE_PARTITIONS)
+    sinks.write_table(fresh, table_path, "append",
                       partition_by=schemas.BRONZE_PARTITIONS)
 
 
@@ -92,31 +92,24 @@ def refresh_silver(spark: SparkSession, bronze_path: str, folder: str, silver_pa
     return read_layer(spark, silver_path, schemas.SILVER)
 
 
-def current_version(spark: SparkSession, root: str) -> int:
-    """Number of the newest complete version stored under ``root`` (0 when none).
+def current_version(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """Number and folder of the newest complete version stored under ``root`` (0 and None when none).
 
-    Versions live in ``version=<n>/attempt=<id>`` folders; a folder whose
-    write never finished holds no data files, so partition discovery does not
-    see it.
+    Versions live in ``version=<n>/attempt=<id>`` folders.  Spark marks a write
+    as complete by a ``_SUCCESS`` file after all data files are in place, so a
+    version that was stopped while being published does not count.
     """
-    if not layer_exists(spark, root):
-        return 0
-    try:
-        v = spark.read.parquet(root).select(F.max("version")).first()[0]
-    except AnalysisException as exc:
-        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return 0
-        raise
-    return int(v or 0)
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/version=*/attempt=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    folders = [f.getPath().getParent() for f in found]
+    versions = [(int(f.getParent().getName().removeprefix("version=")), f.toString()) for f in folders]
+    return max(versions, default=(0, None))
 
 
 def read_current(spark: SparkSession, root: str, spec: str) -> DataFrame:
     """The newest version of a versioned table (no rows when none exists)."""
-    n = current_version(spark, root)
-    if n == 0:
-        return spark.createDataFrame([], spec)
-    stored = spark.read.parquet(root).where(F.col("version") == n)
-    return stored.select(*[F.col(c) for c in schemas.column_names(spec)])
+    _, folder = current_version(spark, root)
+    return read_layer(spark, folder, spec) if folder else spark.createDataFrame([], spec)
 
 
 def write_next_version(df: DataFrame, root: str, version: int) -> None:
@@ -133,7 +126,7 @@ def upsert_version(spark: SparkSession, root: str, incoming: DataFrame, spec: st
     """
     incoming = checkpointed(incoming)
     keyed.assert_unique(incoming, keys)
-    n = current_version(spark, root)
+    n, _ = current_version(spark, root)
     columns = schemas.column_names(spec)
     if n == 0:
         merged = incoming.select(*columns)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow import presets, schemas
+from vitalflow.functions.columns import floor_time
 from vitalflow.operators import derive, impute, keyed, reports, reshape, standardize
 from vitalflow.operators import score as scoring
 from vitalflow.plans import gold, layers
@@ -447,9 +448,11 @@ def gold_concept_run(spark: SparkSession, folder: str) -> DataFrame:
 def sofa_full(spark: SparkSession, folder: str) -> DataFrame:
     """Full six-organ SOFA per subject and hour, the score to recommend.
 
-    Implausible values are masked first, so a mistyped entry cannot score.
+    Oxygen percentages become fractions, then implausible values are masked, so a
+    mistyped entry cannot score.
     """
-    silver = standardize.mask_outliers(_silver(spark, folder), read_source(spark, folder, "physiological_limits"))
+    silver = standardize.mask_outliers(standardize.oxygen_fractions(_silver(spark, folder)),
+                                       read_source(spark, folder, "physiological_limits"))
     return gold.sofa_full_hourly(silver, _bronze(spark, folder),
                                  read_source(spark, folder, "inputevents"))
 
@@ -476,8 +479,9 @@ def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_subject(spark: SparkSession, folder: str) -> DataFrame:
-    """Subject with the most hourly forward-fill score rows."""
-    return reports.top_subject(gold.run_forward_fill(_silver(spark, folder)))
+    """Subject with the most hourly score rows: one for each hour with an observation."""
+    rows = _silver(spark, folder).where("subject_id is not null and charttime is not null")
+    return reports.top_subject(rows.select("subject_id", floor_time(F.col("charttime"), "1 hour")).distinct())
 
 
 def subject_timeline(spark: SparkSession, folder: str) -> DataFrame:

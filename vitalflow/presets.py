@@ -63,6 +63,7 @@ CONCEPT_NAMES = tuple(name for name, _ in CONCEPT_COLUMNS)
 CONCEPT_ID = dict(CONCEPT_COLUMNS)
 
 URINE_CONCEPT_ID = 3014315
+FIO2_CONCEPT_ID = 42869590
 SODIUM_CONCEPT_ID = 3019550
 VENTILATOR_MODE_ITEM = 224688
 

@@ -12,12 +12,12 @@ def ingest_csv(spark: SparkSession, source: str, schema: str, typed_path: str,
                quarantine_path: str, name: str) -> DataFrame:
     """Read ``source`` with a declared schema, write good rows typed, quarantine the rest.
 
-    The header row is never data; text is kept byte for byte (no trimming).
+    The header row is never data, and must name the columns in their order; text is kept byte for byte (no trimming).
     A row that does not parse goes to ``quarantine_path`` with its raw text.
     Returns ``(table_name, rows_read, rows_rejected)`` counted from what was
     written.
     """
-    reader = spark.read.schema(f"{schema}, {CORRUPT} string").option("header", True) \
+    reader = spark.read.schema(f"{schema}, {CORRUPT} string").option("header", True).option("enforceSchema", False) \
         .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT) \
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
         .option("multiLine", True).option("escape", '"') \
