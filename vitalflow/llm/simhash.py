@@ -96,7 +96,7 @@ def index_lists(spark: SparkSession, prints: DataFrame, limit: int = LIST_LIMIT)
                                       "mask long, child long")
         masks = sorted({c for cs in children.values() for c in cs})
         lists = lists.join(full, ["mask", "key"], "left_semi").join(F.broadcast(table), "mask").select(
-            F.col("child").alias("mask"), "fingerprint")
+            F.col("child").alias("mask"), "fingerprint").distinct()
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
