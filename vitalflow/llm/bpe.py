@@ -155,7 +155,9 @@ def decode(df: DataFrame, ids_col: str = "ids", tokenizer_path: str | None = Non
         known = codec(spec.value)
         for batch in batches:
             ids = batch["row"].field(ids_col)
-            texts = pa.array([None if x.as_py() is None else known.decode(x.as_py()) for x in ids], pa.string())
+            ends, flat = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False)
+            texts = pa.array([known.decode(flat[a:b].tolist()) if there else None for a, b, there in
+                              zip(ends, ends[1:], ids.is_valid().to_pylist())], pa.string())
             yield pa.RecordBatch.from_arrays([batch["row"], texts], names=["row", "text"])
 
     kind = rest.schema["row"].dataType.simpleString()
