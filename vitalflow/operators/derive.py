@@ -28,6 +28,9 @@ MAP_DERIVED = Formula("map_derived", "(sbp + 2 * dbp) / 3", ("sbp", "dbp"))
 SHOCK_INDEX = Formula("shock_index", "try_divide(heart_rate, sbp)", ("heart_rate", "sbp"))
 PF_RATIO = Formula("pf_ratio", "try_divide(pao2, fio2)", ("pao2", "fio2"))
 PF_ROOM_AIR = Formula("pf_room_air", "try_divide(pao2, 0.21)", ("pao2",))
+# With the charted oxygen fraction (or percentage), and room air only without one.
+PF_MEASURED = Formula(
+    "pf_measured", "pao2 / CASE WHEN fio2 > 1 THEN fio2 / 100 WHEN fio2 > 0 THEN fio2 ELSE 0.21D END", ("pao2", "fio2"))
 STANDARD_FORMULAS = (MAP_DERIVED, SHOCK_INDEX, PF_RATIO, PF_ROOM_AIR)
 
 
@@ -53,12 +56,14 @@ def coerce_numeric(df: DataFrame, column: str = "value", out: str = "value_numer
     return df.withColumn(out, parse_number(F.col(column)))
 
 
-def derive_ventilation(windows: DataFrame, bronze: DataFrame, keys=("subject_id",),
-                       time: str = "time_window", size: str = "1 hour",
-                       status: str = "vent_status",
-                       mode_item: int = presets.VENTILATOR_MODE_ITEM,
-                       offset: str | None = None) -> DataFrame:
-    """1 when the window's ventilation status is above 0 or a ventilator mode was charted.
+def charted_ventilation(windows: DataFrame, bronze: DataFrame, keys=("subject_id",),
+                        time: str = "time_window", size: str = "1 hour",
+                        status: str = "vent_status",
+                        mode_item: int = presets.VENTILATOR_MODE_ITEM,
+                        offset: str | None = None) -> DataFrame:
+    """``ventilation`` as charted in each window: 1 on, 0 off, NULL when nothing was charted.
+
+    On means a ventilation status above 0 or a charted ventilator mode.
 
     Charted modes are text, so they come from bronze: the distinct windows of
     non-blank mode rows (same ``size`` and ``offset`` as the frame) are joined
@@ -70,10 +75,19 @@ def derive_ventilation(windows: DataFrame, bronze: DataFrame, keys=("subject_id"
         .select(*keys, floor_time(F.col("charttime"), size, offset).alias(time)).distinct() \
         .withColumn("_mode", F.lit(True))
     joined = windows.join(modes, [*keys, time], "left")
-    flag = F.when((q(status) > 0) | F.col("_mode").isNotNull(), F.lit(1)).otherwise(F.lit(0))
+    flag = F.when((q(status) > 0) | F.col("_mode").isNotNull(), 1).when(q(status).isNotNull(), 0)
     return joined.withColumn("ventilation", flag.cast("int")).drop("_mode")
 
 
+def derive_ventilation(windows: DataFrame, bronze: DataFrame, **options) -> DataFrame:
+    """1 when ventilation was charted as on in the window itself, else 0.
+
+    ``options`` are those of :func:`charted_ventilation`.
+    """
+    charted = charted_ventilation(windows, bronze, **options)
+    return charted.withColumn("ventilation", F.coalesce("ventilation", F.lit(0)))
+
+
 def trailing_sum(rows: DataFrame, value: str = "value", keys=("subject_id",),
                  time: str = "charttime", span_micros: int = MICROS_PER_DAY,
                  out: str = "urine_24h") -> DataFrame:
@@ -86,10 +100,10 @@ def trailing_sum(rows: DataFrame, value: str = "value", keys=("subject_id",),
     """
     keys = list(keys)
     us = epoch_micros(F.col(time))
-    base = rows.withColumn("_us", us).withColumn("_seg", F.floor(F.col("_us") / F.lit(span_micros)))
-    base = base.withColumn("_row", F.lit(True))
-    spill = base.withColumn("_seg", F.col("_seg") + 1).withColumn("_row", F.lit(False))
-    both = base.unionByName(spill)
+    seg = F.floor(F.col("_us") / F.lit(span_micros))
+    places = F.array(F.struct(seg.alias("_seg"), F.lit(True).alias("_row")),
+                     F.struct((seg + 1).alias("_seg"), F.lit(False).alias("_row")))
+    both = rows.withColumn("_us", us).select("*", F.inline(places))
     w = Window.partitionBy(*keys, "_seg").orderBy("_us").rangeBetween(-(span_micros - 1), 0)
     summed = both.withColumn(out, F.sum(F.col(value)).over(w))
     return summed.where(F.col("_row")).drop("_us", "_seg", "_row")
@@ -101,6 +115,24 @@ def urine_24h(silver: DataFrame, concept_id: int = presets.URINE_CONCEPT_ID) ->
     return trailing_sum(urine)
 
 
+def window_trailing_sum(windows: DataFrame, rows: DataFrame, size: str = "1 hour",
+                        offset: str | None = None, value: str = "value", keys=("subject_id",),
+                        time: str = "time_window", out: str = "urine_24h") -> DataFrame:
+    """Add to every window the sum of ``value`` over the 24 hours up to the window's end.
+
+    ``rows`` are single readings with a ``charttime``.  A window needs no
+    reading of its own.  Without any reading in those 24 hours the sum is NULL:
+    output that nobody measured is unknown, not zero.
+    """
+    keys = list(keys)
+    read = rows.where(F.col(value).isNotNull()).groupBy(
+        *keys, floor_time(F.col("charttime"), size, offset).alias(time)).agg(F.sum(value).alias("_amount"))
+    asked = windows.select(*keys, time, F.lit(None).cast("double").alias("_amount"), F.lit(True).alias("_asked"))
+    both = read.withColumn("_asked", F.lit(False)).unionByName(asked)
+    sums = trailing_sum(both, "_amount", keys, time, out=out).where("_asked").select(*keys, time, out)
+    return windows.join(sums, [*keys, time], "left")
+
+
 def los_hours(windows: DataFrame, keys=("subject_id",), time: str = "time_window",
               out: str = "los_hours") -> DataFrame:
     """Hours since the key's first window (0 for the first).

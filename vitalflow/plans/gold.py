@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalflow import presets
+from vitalflow.functions.columns import floor_time
 from vitalflow.operators import derive, impute, reshape, score, standardize
 from vitalflow.workspace import checkpointed
 
@@ -171,6 +172,20 @@ def compare_methods(clean: DataFrame) -> DataFrame:
     return out
 
 
+def dose_rate() -> Column:
+    """Infusion rate in µg/kg/min from ``rate``, ``rateuom`` and ``patientweight``.
+
+    Understands mcg or mg, per minute or hour, with or without body weight.  Other
+    or missing units, and a missing weight where one is needed, give NULL.
+    """
+    unit = F.lower(F.trim("rateuom"))
+    mass, per_kg, time = (F.regexp_extract(unit, "^(mcg|mg)(/kg)?/(min|hour|hr|h)$", k) for k in (1, 2, 3))
+    micrograms = F.when(mass == "mg", 1000.0).when(mass == "mcg", 1.0)
+    minutes = F.when(time == "min", 1.0).otherwise(60.0)
+    kilograms = F.when(per_kg == "/kg", 1.0).when(F.col("patientweight") > 0, F.col("patientweight"))
+    return F.col("rate") * micrograms / minutes / kilograms
+
+
 def vasopressor_rates(inputevents: DataFrame, size: str = "4 hours", offset: str | None = "1 hour",
                       keys=("subject_id",)) -> DataFrame:
     """Highest dose rate (µg/kg/min) of each vasopressor per key and window.
@@ -182,57 +197,69 @@ def vasopressor_rates(inputevents: DataFrame, size: str = "4 hours", offset: str
     drugs = {"norepinephrine_rate": 221906, "epinephrine_rate": 221289,
              "dopamine_rate": 221662, "dobutamine_rate": 221668}
     rows = inputevents.where(F.col("itemid").isin(list(drugs.values()))
-                             & (F.col("rateuom") == F.lit("mcg/kg/min")) & F.col("rate").isNotNull()
                              & (F.col("statusdescription") != F.lit("Rewritten")))
-    win = F.window(F.col("starttime"), size, startTime=offset) if offset else F.window(F.col("starttime"), size)
-    first = win.start
+    rows = rows.withColumn("_rate", dose_rate()).where(F.col("_rate").isNotNull())
+    last = F.greatest(F.col("starttime"), F.col("endtime") - F.expr("INTERVAL 1 MICROSECOND"))
     step = F.expr(f"INTERVAL {size.split()[0]} HOURS")
-    last_t = F.greatest(F.col("starttime"), F.col("endtime") - F.expr("INTERVAL 1 MICROSECOND"))
-    rows = rows.withColumn("_first", first).withColumn("_last", last_t)
-    exploded = rows.withColumn("time_window", F.explode(F.sequence(F.col("_first"), F.col("_last"), step)))
-    cid = F.col("itemid")
+    rows = rows.withColumn("_first", floor_time(F.col("starttime"), size, offset)).withColumn("_last", last)
+    exploded = rows.withColumn("time_window", F.explode(F.sequence("_first", "_last", step)))
     return exploded.groupBy(*keys, "time_window").agg(*[
-        F.max(F.when(cid == F.lit(item), F.col("rate"))).alias(name) for name, item in drugs.items()])
+        F.max(F.when(F.col("itemid") == item, F.col("_rate"))).alias(name) for name, item in drugs.items()])
+
+
+#: The window in which ventilation was last charted, carried along with its state.
+CHARTED_AT = "_ventilation_charted"
+
+
+def _charted_ventilation(windows: DataFrame, bronze: DataFrame, **options) -> DataFrame:
+    charted = derive.charted_ventilation(windows, bronze, **options)
+    return charted.withColumn(CHARTED_AT, F.when(F.col("ventilation").isNotNull(), F.col("time_window")))
+
+
+def _carried_ventilation(filled: DataFrame) -> DataFrame:
+    """Ventilation stays on until charted off, or until nothing was charted for a day (the patient has left)."""
+    recent = F.col("time_window") - F.col(CHARTED_AT) <= F.expr("INTERVAL 24 HOURS")
+    state = F.when(recent & (F.col("ventilation") == 1), 1).otherwise(0)
+    return filled.withColumn("ventilation", state).drop(CHARTED_AT)
 
 
 def concept_run(silver: DataFrame, bronze: DataFrame, limits: DataFrame,
                 inputevents: DataFrame) -> DataFrame:
     """Per-concept run ending in full SOFA.
 
-    Oxygen percentages become fractions, outliers are masked, four-hour windows shifted by one hour take one
-    declared function per concept, ventilation is flagged before imputation,
-    imputation is tiered, then 24-hour urine, hours of stay and vasopressor
-    rates feed :func:`vitalflow.operators.score.sofa_full`.
+    Oxygen percentages become fractions, outliers are masked, four-hour windows
+    shifted by one hour take one declared function per concept, ventilation is
+    read before imputation, and imputation is tiered.  A missing mean pressure is
+    first derived from the cuff pressures, so a default never hides a low one.
+    Then 24-hour urine, hours of stay and vasopressor rates feed
+    :func:`vitalflow.operators.score.sofa_full`.
     """
+    grid = {"size": "4 hours", "offset": "1 hour"}
     masked = standardize.mask_outliers(standardize.oxygen_fractions(silver), limits)
-    wide = reshape.pivot_wide(masked)
-    windows = reshape.window_aggregate(wide, size="4 hours", offset="1 hour",
-                                       functions=presets.PER_CONCEPT_FUNCTIONS)
-    flagged = derive.derive_ventilation(windows, bronze, size="4 hours", offset="1 hour")
-    filled = impute.impute_tiered(flagged)
-    filled = derive.derive_columns(filled, [derive.MAP_DERIVED, derive.PF_RATIO])
-    urine = derive.trailing_sum(masked.where(F.col("concept_id") == presets.URINE_CONCEPT_ID)
-                                .where(F.col("value").isNotNull())
-                                .select("subject_id", "charttime", "value"))
-    urine_w = urine.groupBy("subject_id", F.window("charttime", "4 hours", startTime="1 hour").start
-                            .alias("time_window")).agg(F.max("urine_24h").alias("urine_24h"))
-    frame = derive.los_hours(filled).join(urine_w, ["subject_id", "time_window"], "left")
-    frame = frame.join(vasopressor_rates(inputevents), ["subject_id", "time_window"], "left")
+    windows = reshape.window_aggregate(reshape.pivot_wide(masked), functions=presets.PER_CONCEPT_FUNCTIONS, **grid)
+    windows = derive.derive_columns(_charted_ventilation(windows, bronze, **grid), [derive.MAP_DERIVED])
+    windows = windows.withColumn("map_measured", F.coalesce("map_measured", "map_derived"))
+    filled = impute.impute_tiered(windows, forward=(*presets.TIERED_FORWARD, "ventilation", CHARTED_AT))
+    frame = derive.derive_columns(_carried_ventilation(filled), [derive.MAP_DERIVED, derive.PF_RATIO])
+    frame = derive.window_trailing_sum(derive.los_hours(frame), _urine(masked), **grid)
+    frame = frame.join(vasopressor_rates(inputevents, **grid), ["subject_id", "time_window"], "left")
     return score.sofa_full(frame)
 
 
+def _urine(silver: DataFrame) -> DataFrame:
+    return silver.where(F.col("concept_id") == presets.URINE_CONCEPT_ID).select("subject_id", "charttime", "value")
+
+
 def sofa_full_hourly(silver: DataFrame, bronze: DataFrame, inputevents: DataFrame) -> DataFrame:
     """Full SOFA per subject and hour on the carried-forward hourly frame."""
-    frame = derive.derive_ventilation(hourly_frame(silver), bronze)
-    frame = derive.derive_columns(impute.impute_locf(frame), [derive.MAP_DERIVED, derive.PF_RATIO])
-    urine = derive.urine_24h(silver)
-    urine_h = urine.groupBy("subject_id", F.window("charttime", "1 hour").start.alias("time_window")) \
-        .agg(F.max("urine_24h").alias("urine_24h"))
-    frame = derive.los_hours(frame).join(urine_h, ["subject_id", "time_window"], "left")
+    frame = _charted_ventilation(hourly_frame(silver), bronze)
+    frame = _carried_ventilation(impute.impute_locf(frame, (*presets.CONCEPT_NAMES, "ventilation", CHARTED_AT)))
+    frame = derive.derive_columns(frame, [derive.MAP_DERIVED, derive.PF_RATIO])
+    frame = derive.window_trailing_sum(derive.los_hours(frame), _urine(silver))
     frame = frame.join(vasopressor_rates(inputevents, size="1 hour", offset=None),
                        ["subject_id", "time_window"], "left")
     out = score.sofa_full(frame)
-    return out.select("subject_id", "time_window", "pao2", "fio2", "ventilation", "platelets",
+    return out.select("subject_id", "time_window", "pao2", "fio2", "pf_ratio", "ventilation", "platelets",
                       "bilirubin", "map_measured", "map_derived", "norepinephrine_rate",
                       "epinephrine_rate", "dopamine_rate", "dobutamine_rate", "gcs_total",
                       "creatinine", "urine_24h", "los_hours", *SCORE_COLUMNS)

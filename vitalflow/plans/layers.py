@@ -36,13 +36,25 @@ def bronze_batch(spark: SparkSession, folder: str, sources=tuple(EXTRACTS)) -> D
     return ingest.union_sources([extract_source(spark, folder, s) for s in sources])
 
 
+def concept_rows(spark: SparkSession, folder: str, concept_id: int) -> DataFrame:
+    """Silver rows of one concept, read only from the sources that list its items.
+
+    The items come from the small concept mapping, so the filter reaches the scans.
+    """
+    mapping = read_source(spark, folder, "parameter_mapping")
+    items = [r.source_itemid for r in mapping.where(F.col("target_concept_id") == concept_id)
+             .select("source_itemid").distinct().collect()]
+    sources = [s for s, (spec, _) in EXTRACTS.items() if set(spec.items) & set(items)] or list(EXTRACTS)
+    return silver_rows(bronze_batch(spark, folder, sources).where(F.col("itemid").isin(items)), spark, folder)
+
+
 def chart_month(ts: Column) -> Column:
     """First day of the month of a timestamp, the bronze partition value."""
     return F.trunc(F.to_date(ts), "month")
 
 
 def read_bronze(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored bronze table with its declared columns."""
+    """All published loads of the stored bronze table, with its declared columns."""
     stored = spark.read.schema(schemas.BRONZE_STORED).parquet(table_path)
     return stored.select(*ingest.BRONZE_COLUMNS)
 
@@ -53,9 +65,13 @@ def load_bronze(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     Creates the table if absent.  The table is partitioned by source and
     month, and the guard reads only the key columns of the partitions the
     batch touches (the batch's months form a small set, bounded by the time
-    span), so an incremental load does not shuffle the whole history.  The
-    append is a single write job.  Rows are gathered by source and month before
-    the write, so the number of files follows the size of the data.
+    span), so an incremental load does not shuffle the whole history.  Rows are
+    gathered by source and month before the write, so the number of files
+    follows the size of the data.
+
+    A load becomes visible as a whole (:func:`vitalflow.sources.sinks.publish`):
+    one that was stopped midway leaves nothing that readers or the guard see,
+    and its restart loads every row.
     """
     batch = batch.select(*ingest.BRONZE_COLUMNS).withColumn("chart_month", chart_month(F.col("charttime")))
     if not layer_exists(spark, table_path):
@@ -68,8 +84,7 @@ def load_bronze(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     keys = [*schemas.BRONZE_LOAD_KEY, "chart_month"]
     fresh = batch.join(stored.select(*keys), keys, "left_anti")
     fresh = fresh.select(*ingest.BRONZE_COLUMNS, "chart_month").hint("rebalance", *schemas.BRONZE_PARTITIONS)
-    sinks.write_table(fresh, table_path, "append",
-                      partition_by=schemas.BRONZE_PARTITIONS)
+    sinks.publish(fresh, table_path, schemas.BRONZE_PARTITIONS)
 
 
 def refresh_bronze(spark: SparkSession, folder: str, table_path: str,

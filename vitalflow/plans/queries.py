@@ -300,7 +300,7 @@ def derive_ventilation(spark: SparkSession, folder: str) -> DataFrame:
 
 def urine_24h(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing 24-hour urine output at every urine row."""
-    return derive.urine_24h(_silver(spark, folder))
+    return derive.urine_24h(layers.concept_rows(spark, folder, presets.URINE_CONCEPT_ID))
 
 
 def los_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,17 +360,24 @@ def gold_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sofa_long(spark: SparkSession, folder: str) -> DataFrame:
-    """SOFA rows of the clinical score table with a risk class and JSON components."""
+    """SOFA rows upserted into the clinical score table, with a risk class and JSON components."""
+    root = f"{new_run_folder(spark, 'sofa_long')}/gold/clinical_scores"
+    return scoring.components_json(refresh_clinical_scores(spark, folder, root))
+
+
+def refresh_clinical_scores(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Upsert the SOFA rows of ``folder`` into the score table at ``root``; a re-run adds no keys."""
     imputed = checkpointed(derive.derive_columns(impute.impute_locf(_hourly(spark, folder)),
-                                                 [derive.PF_ROOM_AIR]))
+                                                 [derive.PF_MEASURED]))
     mapping = read_source(spark, folder, "parameter_mapping")
     long = reshape.unpivot_long(imputed, mapping)
-    pf = imputed.where(F.col("pf_room_air").isNotNull()).select(
+    pf = imputed.where(F.col("pf_measured").isNotNull()).select(
         "subject_id", F.col("time_window").alias("window_start"),
         F.lit(presets.PF_RATIO_CONCEPT_ID).cast("bigint").alias("concept_id"),
-        F.lit("PaO2/FiO2 ratio").alias("concept_name"), F.col("pf_room_air").alias("value"))
-    derived = derive.long_derived(long)
-    return scoring.components_json(scoring.sofa_long(long.unionByName(pf), derived))
+        F.lit("PaO2/FiO2 ratio").alias("concept_name"), F.col("pf_measured").alias("value"))
+    scores = scoring.sofa_long(long.unionByName(pf), derive.long_derived(long))
+    return layers.upsert_version(spark, root, scores, schemas.CLINICAL_SCORES,
+                                 schemas.CLINICAL_SCORES_KEY, schemas.CLINICAL_SCORES_UPDATE)
 
 
 def _gold_result(spark: SparkSession, job: str, frame: DataFrame, spec: str) -> DataFrame:

@@ -576,7 +576,8 @@ BY_QUERY.update({
 
 _SOFA_INPUTS = dict(_LOCF, imputed=IMPUTED_LONG_ROWS)
 SOFA_LONG = _with(**_SOFA_INPUTS) + """,
-pf AS (SELECT subject_id, time_window AS window_start, pao2 / CAST(0.21 AS DOUBLE) AS value FROM locf WHERE pao2 IS NOT NULL),
+pf AS (SELECT subject_id, time_window AS window_start, pao2 / CASE WHEN fio2 > 1 THEN fio2 / 100 WHEN fio2 > 0 THEN fio2 ELSE CAST(0.21 AS DOUBLE) END AS value
+       FROM locf WHERE pao2 IS NOT NULL),
 mp AS (SELECT s.subject_id, s.window_start, (s.value + 2 * d.value) / 3 AS value FROM imputed s JOIN imputed d
        ON s.subject_id = d.subject_id AND s.window_start = d.window_start WHERE s.concept_id = 3004249 AND d.concept_id = 3012888),
 rc AS (SELECT subject_id, window_start, value, CASE WHEN value >= 400 THEN 0 WHEN value >= 300 THEN 1 WHEN value >= 200 THEN 2 WHEN value >= 100 THEN 3 ELSE 4 END AS score FROM pf),

@@ -70,9 +70,9 @@ BRONZE = ddl(
     "storetime timestamp_ntz, itemid bigint, parameter_name string, value string, "
     "valuenum double, valueuom string, warning boolean, error boolean, source_table string")
 BRONZE_LOAD_KEY = ("subject_id", "charttime", "itemid", "source_table")
-# The stored bronze table is partitioned by source and month of charttime.
+# The stored bronze table has one folder per load, partitioned by source and month of charttime.
 BRONZE_PARTITIONS = ("source_table", "chart_month")
-BRONZE_STORED = BRONZE + ", chart_month date"
+BRONZE_STORED = BRONZE + ", chart_month date, load string"
 
 # Silver: standard concepts with converted values and an outlier flag.
 SILVER = ddl(

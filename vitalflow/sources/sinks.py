@@ -13,8 +13,8 @@ MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 def write_table(df: DataFrame, path: str, if_exists: str = "replace", partition_by=()) -> None:
     """Write ``df`` as a Parquet table; ``if_exists`` is replace, append or fail.
 
-    One write is one job: Spark's commit protocol publishes its files only
-    when every task has finished, so a stopped write leaves no rows behind.
+    Spark publishes the files of a write one by one at its end, so a write
+    stopped there can leave some of them; :func:`publish` adds rows all at once.
     """
     if if_exists not in MODES:
         raise ValueError(f"if_exists must be one of {sorted(MODES)}")
@@ -24,15 +24,21 @@ def write_table(df: DataFrame, path: str, if_exists: str = "replace", partition_
     writer.parquet(path)
 
 
-def write_version(df: DataFrame, table_root: str) -> str:
-    """Write ``df`` as a new version folder under ``table_root`` and return its path.
+def publish(df: DataFrame, table_path: str, partition_by=()) -> None:
+    """Add ``df`` to a table as one new ``load=<id>`` folder that appears all at once.
 
-    Readers switch to the new path only after it is complete, so a table can
-    be rebuilt from its own previous version without overwriting what it reads.
+    The files are written under ``_pending``, which Spark's readers skip, batch
+    and streaming alike, and the finished folder is then renamed into place.  The
+    store must rename a folder in one step, as HDFS and local disks do.  What a
+    stopped write leaves under ``_pending`` is never read.
     """
-    path = f"{table_root.rstrip('/')}/version={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    spark, load = df.sparkSession, uuid.uuid4().hex
+    pending = f"{table_path.rstrip('/')}/_pending/load={load}"
+    write_table(df, pending, "fail", partition_by)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    store = path(pending).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.rename(path(pending), path(f"{table_path.rstrip('/')}/load={load}")):
+        raise OSError(f"could not publish {pending}")
 
 
 def export_csv(df: DataFrame, path: str, partition_by=()) -> None:
