@@ -27,6 +27,8 @@ from vitalflow.llm.tables import stored
 QUANTILES = (0.001, 0.995)
 #: Accuracy of the quantiles: rank error of one in this many.
 ACCURACY = 10_000
+#: Tasks over which the documents of one language are dealt when they meet its limits.
+PARTS = 256
 #: Every text is read between these bytes.
 BEFORE, AFTER = b"\n\n", b"\n"
 
@@ -141,6 +143,9 @@ def rate(df: DataFrame, trusted: Column, id_col: str = "doc_id", text_col: str =
     by_lang = rated.where("trusted and lang is not null").groupBy("lang").agg(limits)
     common = rated.where("trusted").agg(limits).first().limits or [0.0, float("inf")]
     low, high = (F.coalesce(F.col("limits")[k], F.lit(float(common[k]))) for k in (0, 1))
-    return rated.join(by_lang, "lang", "left").select(
+    # most documents may share one language, so each language is dealt over several tasks
+    by_lang = by_lang.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    rated = rated.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int"))
+    return rated.join(by_lang, ["lang", "part"], "left").select(
         F.col("id").alias(id_col), F.col("lang").alias(lang_col), "perplexity", low.alias("low"), high.alias("high"),
         F.col("perplexity").between(low, high).alias("kept"))
