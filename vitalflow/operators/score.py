@@ -67,6 +67,32 @@ def score_frame(df: DataFrame, spec: presets.ScoreSpec, strict: bool = False) ->
     return df.withColumns(new)
 
 
+def skip_report(result: DataFrame, method: str, inputs: dict[str, str], spec: presets.ScoreSpec, formulas=(),
+                unreadable=()) -> DataFrame:
+    """Which components and formulas a run skipped, why, and how many rows had a value to work on.
+
+    ``result`` is the run's result and ``inputs`` names each component's column in
+    it; an absent column has no values.  ``formulas`` are the derived columns of
+    the run, ``unreadable`` those whose text the preset cannot read.
+    """
+    malformed = {c.name for c in spec.components if not c.well_formed}
+    items = [("component", name, column, "malformed list" if name in malformed else None)
+             for name, column in inputs.items()]
+    items += [("formula", name, name, None) for name in formulas]
+    items += [("formula", name, name, "unreadable formula") for name in unreadable]
+    counts = result.agg(F.count(F.lit(1)).alias("n_rows"), *[
+        (F.count(q(column)) if column in result.columns else F.lit(0).cast("bigint")).alias(f"v{k}")
+        for k, (_, _, column, _) in enumerate(items)])
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.lit(item).alias("item"), F.col(f"v{k}").alias("n_values"),
+                 F.lit(reason).cast("string").alias("known"))
+        for k, (kind, item, _, reason) in enumerate(items)])).alias("r")
+    reason = F.coalesce("r.known", F.when(F.col("r.n_values") == 0, "no values"))
+    return counts.select("n_rows", rows).select(
+        F.lit(method).alias("method"), "r.kind", "r.item", "n_rows", "r.n_values",
+        reason.isNotNull().alias("skipped"), reason.alias("reason"))
+
+
 # Inclusive SOFA bands of the long table: (condition, points) checked in order;
 # anything else, NULL included, gets the worst band.
 RESPIRATORY_BANDS = ((lambda v: v >= 400, 0), (lambda v: v >= 300, 1), (lambda v: v >= 200, 2),

@@ -2,7 +2,7 @@
 
 Each preset is one lazy DataFrame plan up to scoring.  Scoring looks at the
 whole frame once (see :func:`vitalflow.operators.score.score_frame`), so the
-frame is checkpointed to the shared folder first and evaluated only once.
+frame is stored in the shared folder first and evaluated only once.
 The four compatibility presets keep the behaviour of four legacy score
 configurations exactly, quirks included; :func:`concept_run` with
 :func:`vitalflow.operators.score.sofa_full` is the score to recommend.
@@ -11,6 +11,7 @@ configurations exactly, quirks included; :func:`concept_run` with
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from vitalflow import presets
 from vitalflow.functions.columns import floor_time
 from vitalflow.operators import derive, impute, reshape, score, standardize
-from vitalflow.workspace import checkpointed
+from vitalflow.workspace import stored
 
 SCORE_COLUMNS = ["sofa_score", "sofa_respiratory", "sofa_coagulation", "sofa_liver",
                  "sofa_cardiovascular", "sofa_cns", "sofa_renal"]
@@ -29,10 +30,13 @@ class GoldConfig:
     """One gold run: which steps run and how.
 
     Each of pivot, aggregate, impute, derive and score can be switched off;
-    a switched-off step passes its input through unchanged.
+    a switched-off step passes its input through unchanged.  ``columns`` names
+    the concepts that the run needs; the others are left out of the windows,
+    the filling and the stored frame.
     """
 
     keys: tuple = ("subject_id",)
+    columns: tuple = presets.CONCEPT_NAMES
     pivot: bool = True
     aggregate: bool = True
     window: str = "1 hour"
@@ -50,8 +54,8 @@ class GoldConfig:
 def run_gold(silver: DataFrame, config: GoldConfig) -> DataFrame:
     """Pivot, aggregate, impute, derive and score ``silver`` as ``config`` says.
 
-    The steps form one lazy plan; before scoring, the frame is checkpointed
-    so the whole-frame checks of scoring read it once.
+    The steps form one lazy plan; before scoring, the frame is stored so the
+    whole-frame checks of scoring do not compute it again.
     """
     keys = config.keys
     frame, time = silver, "charttime"
@@ -65,13 +69,14 @@ def run_gold(silver: DataFrame, config: GoldConfig) -> DataFrame:
             frame = reshape.window_aggregate(frame, keys=keys, time=time, size=config.window,
                                              functions=config.window_function, offset=config.window_offset)
             time = "time_window"
+    frame = frame.drop(*set(presets.CONCEPT_NAMES).difference(config.columns))
     if config.impute:
-        frame = impute.impute(frame, config.impute_method, keys=keys, time=time,
+        frame = impute.impute(frame, config.impute_method, cols=config.columns, keys=keys, time=time,
                               constant=config.impute_constant)
     if config.derive and config.formulas:
         frame = derive.derive_columns(frame, config.formulas)
     if config.score:
-        frame = score.score_frame(checkpointed(frame), config.score_spec)
+        frame = score.score_frame(stored(frame, "gold_frame"), config.score_spec)
     return frame
 
 
@@ -100,13 +105,17 @@ def hourly_frame(silver: DataFrame, functions="mean", size: str = "1 hour",
 
 STAY_KEYS = ("subject_id", "hadm_id", "stay_id")
 
+LABS = ("platelets", "bilirubin", "creatinine")
+
 # The compatibility presets as gold-run configurations.
-DEFAULT = GoldConfig(score_spec=presets.SOFA_DEFAULT)
-FORWARD_FILL = GoldConfig(formulas=derive.STANDARD_FORMULAS, score_spec=presets.SOFA_FORWARD_FILL)
-MEDIAN = GoldConfig(keys=STAY_KEYS, window="1 day", window_function="median", impute_method="median",
-                    formulas=(derive.MAP_DERIVED,), score_spec=presets.SOFA_MEDIAN)
-LAST_VALUE = GoldConfig(window="1 day", window_function="exact_mean", impute_method="last",
-                        formulas=(derive.PF_ROOM_AIR,), score_spec=presets.SOFA_LAST_VALUE)
+DEFAULT = GoldConfig(columns=("map_measured", "gcs_total", *LABS), score_spec=presets.SOFA_DEFAULT)
+FORWARD_FILL = GoldConfig(columns=("sbp", "dbp", "pao2", "gcs_total", *LABS),
+                          formulas=(derive.MAP_DERIVED, derive.PF_ROOM_AIR), score_spec=presets.SOFA_FORWARD_FILL)
+MEDIAN = GoldConfig(keys=STAY_KEYS, columns=("sbp", "dbp", "gcs_total"), window="1 day", window_function="median",
+                    impute_method="median", formulas=(derive.MAP_DERIVED,), score_spec=presets.SOFA_MEDIAN)
+LAST_VALUE = GoldConfig(columns=("map_measured", "pao2", "gcs_total", *LABS), window="1 day",
+                        window_function="exact_mean", impute_method="last", formulas=(derive.PF_ROOM_AIR,),
+                        score_spec=presets.SOFA_LAST_VALUE)
 
 
 def _result(scored: DataFrame, columns) -> DataFrame:
@@ -172,6 +181,22 @@ def compare_methods(clean: DataFrame) -> DataFrame:
     return out
 
 
+def skip_report(silver: DataFrame) -> DataFrame:
+    """What each of the four presets skipped, from its result."""
+    derived, measured = ({
+        "respiratory": "pf_room_air", "coagulation": "platelets", "liver": "bilirubin", "cardiovascular": pressure,
+        "cns": "gcs_total", "renal": "creatinine"} for pressure in ("map_derived", "map_measured"))
+    parts = [
+        score.skip_report(run_default(silver), "default", measured, presets.SOFA_DEFAULT,
+                          unreadable=("map_derived", "shock_index", "pf_ratio")),
+        score.skip_report(run_forward_fill(silver), "forward_fill", derived, presets.SOFA_FORWARD_FILL,
+                          ("pf_room_air", "map_derived")),
+        score.skip_report(run_median(silver), "median", derived, presets.SOFA_MEDIAN, ("pf_room_air", "map_derived")),
+        score.skip_report(run_last_value(silver), "last_value", measured, presets.SOFA_LAST_VALUE, ("pf_room_air",)),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def dose_rate() -> Column:
     """Infusion rate in µg/kg/min from ``rate``, ``rateuom`` and ``patientweight``.
 

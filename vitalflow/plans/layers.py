@@ -36,13 +36,13 @@ def bronze_batch(spark: SparkSession, folder: str, sources=tuple(EXTRACTS)) -> D
     return ingest.union_sources([extract_source(spark, folder, s) for s in sources])
 
 
-def concept_rows(spark: SparkSession, folder: str, concept_id: int) -> DataFrame:
-    """Silver rows of one concept, read only from the sources that list its items.
+def concept_rows(spark: SparkSession, folder: str, *concept_ids: int) -> DataFrame:
+    """Silver rows of the given concepts, read only from the sources that list their items.
 
     The items come from the small concept mapping, so the filter reaches the scans.
     """
     mapping = read_source(spark, folder, "parameter_mapping")
-    items = [r.source_itemid for r in mapping.where(F.col("target_concept_id") == concept_id)
+    items = [r.source_itemid for r in mapping.where(F.col("target_concept_id").isin(*concept_ids))
              .select("source_itemid").distinct().collect()]
     sources = [s for s, (spec, _) in EXTRACTS.items() if set(spec.items) & set(items)] or list(EXTRACTS)
     return silver_rows(bronze_batch(spark, folder, sources).where(F.col("itemid").isin(items)), spark, folder)

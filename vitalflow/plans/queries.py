@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from vitalflow import presets, schemas
 from vitalflow.functions.columns import floor_time
-from vitalflow.operators import derive, impute, keyed, reports, reshape, standardize
+from vitalflow.operators import care, derive, impute, keyed, reports, reshape, risk, standardize
 from vitalflow.operators import score as scoring
 from vitalflow.plans import gold, layers
 from vitalflow.sources import csv_ingest, sinks
 from vitalflow.sources.tables import read_layer, read_source
-from vitalflow.workspace import checkpointed, new_run_folder
+from vitalflow.workspace import checkpointed, new_run_folder, stored
 
 SOURCES = ("chartevents", "labevents", "inputevents", "outputevents")
 
@@ -475,6 +475,11 @@ def compare_methods(spark: SparkSession, folder: str) -> DataFrame:
     return gold.compare_methods(clean)
 
 
+def score_skip_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Components and formulas that each preset skipped, with the reason."""
+    return gold.skip_report(stored(_silver(spark, folder), "skip_report_silver"))
+
+
 def describe_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution of totals and components per method."""
     return reports.describe_measures(compare_methods(spark, folder), "method", gold.SCORE_COLUMNS)
@@ -537,6 +542,33 @@ def admissions_per_patient(spark: SparkSession, folder: str) -> DataFrame:
     return reports.admissions_per_patient(read_source(spark, folder, "admissions"))
 
 
+# --- courses of treatment ---------------------------------------------------------------
+
+
+def ventilation_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subject's ventilation episodes with the course of the oxygenation ratio."""
+    return care.ventilation_episodes(derive_ventilation(spark, folder), sofa_full(spark, folder))
+
+
+def fluid_balance_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily fluid intake, output and running balance of every intensive-care stay."""
+    inputs, outputs, limits = (read_source(spark, folder, t)
+                               for t in ("inputevents", "outputevents", "physiological_limits"))
+    return care.fluid_balance_daily(inputs, outputs, limits,
+                                    layers.concept_rows(spark, folder, presets.MAP_CONCEPT[0]))
+
+
+def drug_effect_on_vitals(spark: SparkSession, folder: str) -> DataFrame:
+    """Vital signs in the hour before and after infusion starts, per drug."""
+    vitals = layers.concept_rows(spark, folder, *presets.VITAL_CONCEPT_IDS)
+    return care.drug_effect_on_vitals(read_source(spark, folder, "inputevents"), vitals)
+
+
+def next_day_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted probability that a held-out subject's next day brings a high-risk score."""
+    return risk.next_day_risk(sofa_full(spark, folder))
+
+
 # --- streaming ------------------------------------------------------------------------
 
 

@@ -501,6 +501,73 @@ PREVIEW_ROWS = _with(**_BASE) + """SELECT * FROM silver ORDER BY subject_id NULL
   unit NULLS FIRST, is_error NULLS FIRST, is_outlier NULLS FIRST, source_itemid NULLS FIRST,
   source_table NULLS FIRST LIMIT 10"""
 
+FLUID_BALANCE_DAILY = _with(**_BASE) + f""", given AS (
+SELECT subject_id, stay_id, amount, starttime, endtime, CAST(starttime AS DATE) + CAST(k AS INTEGER) AS day
+FROM inputevents, range(0, 4000) days(k)
+WHERE lower(amountuom) = 'ml' AND statusdescription <> 'Rewritten'
+  AND (k = 0 OR CAST(starttime AS DATE) + CAST(k AS INTEGER) < endtime)
+), moved AS (
+SELECT subject_id, stay_id, day, CASE WHEN endtime > starttime THEN amount
+  * (epoch_us(LEAST(endtime, CAST(day + 1 AS TIMESTAMP))) - epoch_us(GREATEST(starttime, CAST(day AS TIMESTAMP))))
+  / (epoch_us(endtime) - epoch_us(starttime)) ELSE amount END AS intake, 0 AS output FROM given
+UNION ALL
+SELECT subject_id, stay_id, CAST(charttime AS DATE), 0, value FROM outputevents
+WHERE lower(valueuom) = 'ml' AND NOT (itemid IN ({_in(presets.OUTPUT_ITEMS)}) AND EXISTS (
+  SELECT 1 FROM physiological_limits WHERE concept_id = {presets.URINE_CONCEPT_ID}
+  AND value NOT BETWEEN min_value AND max_value))
+), daily AS (
+SELECT subject_id, stay_id, day, SUM(intake) AS intake_ml, SUM(output) AS output_ml FROM moved GROUP BY ALL
+)
+SELECT *, intake_ml - output_ml AS balance_ml,
+  SUM(intake_ml - output_ml) OVER (PARTITION BY subject_id, stay_id ORDER BY day) AS cumulative_ml,
+  (SELECT AVG(s.value) FROM silver s WHERE s.concept_id = {presets.MAP_CONCEPT[0]} AND NOT s.is_outlier
+   AND s.subject_id = d.subject_id AND s.stay_id = d.stay_id AND CAST(s.charttime AS DATE) = d.day) AS mean_map
+FROM daily d"""
+
+DRUG_EFFECT_ON_VITALS = _with(**_BASE) + f""", segments AS (
+SELECT * FROM inputevents WHERE itemid IN ({_in(presets.INPUT_ITEMS)}) AND statusdescription <> 'Rewritten'
+), starts AS (
+SELECT DISTINCT subject_id, stay_id, itemid, starttime FROM segments s WHERE NOT EXISTS (
+  SELECT 1 FROM segments e WHERE e.subject_id = s.subject_id AND e.stay_id = s.stay_id AND e.itemid = s.itemid
+  AND e.starttime < s.starttime AND e.endtime >= s.starttime)
+), each_start AS (
+SELECT t.stay_id, t.itemid, t.starttime, v.concept_id,
+  AVG(v.value) FILTER (v.charttime < t.starttime) AS before, AVG(v.value) FILTER (v.charttime >= t.starttime) AS after
+FROM starts t JOIN silver v ON v.subject_id = t.subject_id AND v.charttime >= t.starttime - INTERVAL 1 HOUR
+  AND v.charttime < t.starttime + INTERVAL 1 HOUR
+WHERE NOT v.is_outlier AND v.concept_id IN ({_in(presets.VITAL_CONCEPT_IDS)})
+GROUP BY t.subject_id, t.stay_id, t.itemid, t.starttime, v.concept_id
+)
+SELECT itemid, concept_id, COUNT(*) AS n_starts, AVG(before) AS mean_before, AVG(after) AS mean_after,
+  AVG(after) - AVG(before) AS mean_change
+FROM each_start WHERE before IS NOT NULL AND after IS NOT NULL GROUP BY itemid, concept_id"""
+
+
+def _skipped(method: str, result: str, *items: tuple) -> str:
+    """Rows of the skip report for one run: kind, item, its column in the result if any, and a known reason."""
+    rows = "\nUNION ALL\n".join(
+        f"SELECT '{kind}' AS kind, '{item}' AS item, COUNT(*) AS n_rows, {f'COUNT({column})' if column else '0'} AS n_values, "
+        f"{f'{reason!r}' if reason else 'NULL'} AS known FROM result" for kind, item, column, reason in items)
+    return f"""SELECT '{method}' AS method, kind, item, n_rows, n_values, known IS NOT NULL OR n_values = 0 AS skipped,
+  COALESCE(known, CASE WHEN n_values = 0 THEN 'no values' END) AS reason
+FROM (WITH result AS ({result}) {rows})"""
+
+
+_LAB_PARTS = tuple(("component", item, column, None) for item, column in (
+    ("coagulation", "platelets"), ("liver", "bilirubin"), ("renal", "creatinine"), ("cns", "gcs_total")))
+SCORE_SKIP_REPORT = "\nUNION ALL\n".join((
+    _skipped("default", GOLD_RUN_DEFAULT, *_LAB_PARTS, ("component", "respiratory", None, None),
+             ("component", "cardiovascular", "map_measured", None),
+             *[("formula", f, None, "unreadable formula") for f in ("map_derived", "shock_index", "pf_ratio")]),
+    _skipped("forward_fill", GOLD_RUN_FORWARD_FILL, *_LAB_PARTS, ("component", "respiratory", "pf_room_air", None),
+             ("component", "cardiovascular", "map_derived", "malformed list"),
+             ("formula", "pf_room_air", "pf_room_air", None), ("formula", "map_derived", "map_derived", None)),
+    _skipped("median", GOLD_RUN_MEDIAN, *[(k, i, None, r) for k, i, _, r in _LAB_PARTS[:3]], _LAB_PARTS[3],
+             ("component", "respiratory", None, None), ("component", "cardiovascular", "map_derived", "malformed list"),
+             ("formula", "pf_room_air", None, None), ("formula", "map_derived", "map_derived", None)),
+    _skipped("last_value", GOLD_RUN_LAST_VALUE, *_LAB_PARTS, ("component", "respiratory", "pf_room_air", None),
+             ("component", "cardiovascular", "map_measured", None), ("formula", "pf_room_air", "pf_room_air", None))))
+
 # Query name -> reference SQL of its result.
 BY_QUERY = {
     "bronze_load_chartevents": BRONZE_LOAD_CHARTEVENTS,
@@ -562,6 +629,9 @@ BY_QUERY = {
     "export_results_csv": EXPORT_RESULTS_CSV,
     "join_admissions": JOIN_ADMISSIONS,
     "admissions_per_patient": ADMISSIONS_PER_PATIENT,
+    "score_skip_report": SCORE_SKIP_REPORT,
+    "fluid_balance_daily": FLUID_BALANCE_DAILY,
+    "drug_effect_on_vitals": DRUG_EFFECT_ON_VITALS,
 }
 
 STREAM_BRONZE_INGEST = BRONZE_REFRESH_ALL

@@ -150,6 +150,8 @@ SHOCK_INDEX_CONCEPT = (4141365, "Shock index", None,
 HEART_RATE_CONCEPT_ID = 3027598
 SBP_CONCEPT_ID = 3004249
 DBP_CONCEPT_ID = 3012888
+# Heart rate, systolic, diastolic and mean pressure, oxygen saturation, respiratory rate.
+VITAL_CONCEPT_IDS = (3027598, 3004249, 3012888, 37168599, 4020553, 4313591)
 
 # --- Threshold scores ------------------------------------------------------------
 

@@ -40,3 +40,14 @@ def checkpointed(df):
     """``df`` checkpointed (eagerly, reliably) into the session's shared folder."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, job: str):
+    """``df`` written once to the shared folder as Parquet and read back.
+
+    Later steps read only the columns they need, and a lost executor never
+    repeats the work before them.
+    """
+    path = new_run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
