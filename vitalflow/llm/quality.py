@@ -18,7 +18,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalflow.llm.tables import stored
@@ -128,17 +128,19 @@ def perplexities(df: DataFrame, model: Model, text_col: str = "text") -> DataFra
     return rest.mapInArrow(run, f"row {kind}, perplexity double").select("row.*", "perplexity")
 
 
-def rate(df: DataFrame, trusted: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+def rate(df: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
          quantiles: tuple[float, float] = QUANTILES) -> DataFrame:
     """One row per document: its id, language, ``perplexity``, the limits of its language and ``kept``.
 
-    ``trusted`` marks the documents that the model and the limits are learned
-    from.  A language without trusted documents, or a missing one, has the limits
+    ``trusted`` holds the ids of the documents that the model and the limits are
+    learned from.  It meets the texts once, to pick those to learn from; scored
+    documents meet it without their text.  A language without trusted documents, or a missing one, has the limits
     of all trusted documents together; without any, everything is kept.
     """
-    docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
-                     F.coalesce(trusted, F.lit(False)).alias("trusted"))
-    rated = stored(perplexities(docs, train(docs.where("trusted"))), "perplexities")
+    docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    trusted = trusted.select(F.col(id_col).alias("id")).distinct().withColumn("trusted", F.lit(True))
+    model = train(docs.select("id", "text").join(trusted, "id", "left_semi"))
+    rated = stored(perplexities(docs, model).join(trusted, "id", "left"), "perplexities")
     limits = F.percentile_approx("perplexity", F.array(*map(F.lit, quantiles)), ACCURACY).alias("limits")
     by_lang = rated.where("trusted and lang is not null").groupBy("lang").agg(limits)
     common = rated.where("trusted").agg(limits).first().limits or [0.0, float("inf")]

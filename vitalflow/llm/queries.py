@@ -69,10 +69,8 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under text that reviewers trust, and whether it is kept."""
-    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
-    good = good.where(~held_out()).withColumn("good", F.lit(True))
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang").join(good, "doc_id", "left")
-    return perplexity.rate(docs, F.col("good"))
+    good = read_table(spark, folder, "labels").where("quality = 1").where(~held_out())
+    return perplexity.rate(read_table(spark, folder, "documents"), good)
 
 
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
