@@ -1,4 +1,4 @@
-"""Shared steps of the corpus jobs: reading tables, writing intermediate ones, linking rows into groups."""
+"""Shared steps of the corpus jobs: reading tables and linking rows into groups."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.workspace import new_run_folder
+from vitalflow.workspace import stored
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,17 +15,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
-
-    Later steps start from these files, so a lost executor never repeats the
-    work before them, and values numbered while writing stay as they are.
-    """
-    path = new_run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def union_all(parts: list[DataFrame]) -> DataFrame:
     """The rows of all ``parts``, matched by position."""
     return reduce(DataFrame.union, parts)
