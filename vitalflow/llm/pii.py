@@ -148,7 +148,7 @@ def reliabilities(counts: dict[tuple, int]) -> dict[tuple, float]:
 def train(docs: DataFrame, text_col: str = "text") -> dict[str, list[float]]:
     """Weights of the span classifier by kind: a constant, one for each vote, one for standing free."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    spans = docs.where(text.rlike("[0-9@=:]|[\\[(]at[\\])]")).select(F.explode(_voted(text)).alias("s"))
+    spans = docs.where(text.rlike("[0-9@=:]|[\\[(]at[\\])]|(?i:AKIA)")).select(F.explode(_voted(text)).alias("s"))
     seen = spans.groupBy("s.kind", *(f"s.{v}" for v in VOTES), "s.free").count().collect()
     weights = {}
     for kind in CANDIDATES:
@@ -186,7 +186,7 @@ def _accepted(candidates: Column, base: Column, weights: dict[str, list[float]])
 def find(docs: DataFrame, weights: dict[str, list[float]], text_col: str = "text") -> DataFrame:
     """``docs`` in a struct ``row`` with ``base`` and ``spans``: arrays of ``start, rank, end, kind``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    maybe = text.rlike("[0-9@=:]|[\\[(]at[\\])]")
+    maybe = text.rlike("[0-9@=:]|[\\[(]at[\\])]|(?i:AKIA)")
     kept = "array<struct<start:int,rank:int,end:int,kind:string>>"
     voted = "array<struct<start:int,rank:int,end:int,kind:string,shape:boolean,known:boolean,cue:boolean,free:boolean>>"
     found = docs.select(F.struct("*").alias("row"),
