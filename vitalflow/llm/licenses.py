@@ -78,9 +78,10 @@ def notices(words: str) -> list[tuple[str, int, int, int]]:
                 at = words.find(part, at + 1)
         done = -1
         for start in sorted(windows):
-            if start < done:
+            # a notice begins up to twice the errors after its window, so it can follow the last one directly
+            if start + 2 * errors < done:
                 continue
-            match = pattern.search(words, start, start + len(notice) + 3 * errors)
+            match = pattern.search(words, max(start, done), start + len(notice) + 3 * errors)
             if match:
                 a = match.start() + (words[match.start()] == " ")
                 b = match.end() - (words[match.end() - 1] == " ")
