@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.llm import bpe, embeddings, exact_dedup, licenses, packing, passages, pii, simhash, toxicity
+from vitalflow.llm import (bpe, embeddings, exact_dedup, licenses, packing, passages, pii, simhash, toxicity, trie, urls,
+                           whitening)
 from vitalflow.llm import quality as perplexity
-from vitalflow.llm.tables import read_table
+from vitalflow.llm.tables import read_table, stored
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +78,65 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of at least 50 words that documents share."""
     return passages.shared_passages(read_table(spark, folder, "documents"))
+
+
+#: Embedding components are put on a grid of whole numbers: so many to one, counted from an offset, within a range.
+GRID, GRID_ZERO, GRID_RANGE = 64, 1_000_000, 2.0**40
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first whitened components of every embedding on a grid, fitted on its distinct vectors.
+
+    ``deviation`` is the exact squared distance from the mean, times the square of
+    the ``n`` fitted vectors; null where it exceeds a long.
+    """
+    rows = read_table(spark, folder, "embeddings").where(whitening.usable(F.col("embedding")))
+
+    def on_grid(c: Column) -> Column:
+        scaled = F.floor(F.greatest(F.least(c.cast("double") * GRID, F.lit(GRID_RANGE)), F.lit(-GRID_RANGE)))
+        return (scaled + GRID_ZERO).cast("double")
+
+    rows = rows.select("vec_id", F.transform("embedding", on_grid).alias("x"))
+    model = whitening.fit(rows.select("x").distinct(), "x")
+    n, total, explained = (model.n, model.total.tolist(), model.explained.tolist()) if model else (0, [], [])
+
+    def gap(x: Column, s: Column) -> Column:
+        return F.try_subtract(F.try_multiply(x.cast("long"), F.lit(n).cast("long")), s)
+
+    sums = F.array(*(F.lit(int(t)).cast("long") for t in total)).cast("array<long>")
+    deviation = F.aggregate(F.zip_with("x", sums, gap), F.lit(0).cast("long"), lambda done, g: F.try_add(done, F.try_multiply(g, g)))
+    found = whitening.whiten(rows.withColumn("deviation", deviation), model, "x")
+    found = found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    shares = F.array(*map(F.lit, explained)).cast("array<double>")
+    return found.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+                        F.get(shares, F.col("at")).alias("explained"), F.lit(model.error if model else None).cast("double").alias("identity_error"))
+
+
+#: Hosts and paths whose pages are taken or left out.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL of every page is allowed or blocked, and by which rule."""
+    rules = spark.createDataFrame(pa.table(dict(zip(("host", "path", "verdict"), map(list, zip(*URL_RULES))))))
+    return urls.judge(read_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+#: Conversations in a row that begin like the first of them, and the most turns taken from it less one.
+BRANCHES, HEADS = 20, 4
+
+
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """Prefix trie of branched conversations.
+
+    Each conversation begins with up to three turns of the first of its row of
+    ``BRANCHES``, as if users had gone on from there, and goes on with its own later turns.
+    """
+    own = stored(trie.grouped_turns(read_table(spark, folder, "conversations")), "conversation_turns")
+    head = own.where(F.col("id") % BRANCHES == 0).select(F.col("id").alias("base"), F.slice("turns", 1, HEADS - 1).alias("head"))
+    taken = (F.crc32(F.col("id").cast("string")) % HEADS).cast("int")
+    own = own.withColumn("base", F.col("id") - F.col("id") % BRANCHES).withColumn("taken", taken)
+    begun = F.coalesce(F.slice("head", F.lit(1), F.col("taken")), F.slice("turns", 1, 0))
+    turns = F.concat(begun, F.slice("turns", F.col("taken") + 1, F.size("turns")))
+    return trie.prefix_trie(own.join(head, "base", "left").select("id", turns.alias("turns")))
