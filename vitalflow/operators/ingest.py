@@ -81,13 +81,3 @@ def union_sources(frames: list[DataFrame]) -> DataFrame:
     for df in frames[1:]:
         out = out.unionByName(df)
     return out
-
-
-def new_rows_only(batch: DataFrame, stored: DataFrame, keys=schemas.BRONZE_LOAD_KEY) -> DataFrame:
-    """Rows of ``batch`` whose load key is not already stored.
-
-    Rows inside one batch are never compared with each other, so repeated rows
-    of a batch all survive.  Only the key columns of ``stored`` are read.
-    """
-    stored_keys = stored.select(*keys)
-    return batch.join(stored_keys, list(keys), "left_anti")

@@ -16,7 +16,7 @@ from vitalflow import presets, schemas
 from vitalflow.functions.columns import floor_time
 from vitalflow.operators import care, derive, impute, keyed, reports, reshape, risk, standardize
 from vitalflow.operators import score as scoring
-from vitalflow.plans import gold, layers
+from vitalflow.plans import days, gold, layers
 from vitalflow.sources import csv_ingest, sinks
 from vitalflow.sources.tables import read_layer, read_source
 from vitalflow.workspace import checkpointed, new_run_folder, stored
@@ -335,8 +335,8 @@ def refresh_derived_parameters(spark: SparkSession, folder: str, root: str) -> D
     long = reshape.unpivot_long(frame, read_source(spark, folder, "parameter_mapping"),
                                 concepts=DERIVED_INPUTS)
     rows = derive.long_derived(long)
-    return layers.upsert_version(spark, root, rows, schemas.DERIVED_PARAMETERS,
-                                 schemas.DERIVED_KEY, schemas.DERIVED_UPDATE)
+    return days.upsert_days(spark, root, rows, schemas.DERIVED_PARAMETERS, schemas.DERIVED_KEY,
+                            schemas.DERIVED_UPDATE, "window_start", unique=True)
 
 
 def gold_derived_parameters(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,16 +347,16 @@ def gold_derived_parameters(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_derived_parameters(spark: SparkSession, root: str, incoming: DataFrame) -> DataFrame:
     """Apply a batch to the derived-parameter table: new keys inserted, values updated."""
-    return layers.upsert_version(spark, root, incoming, schemas.DERIVED_PARAMETERS,
-                                 schemas.DERIVED_KEY, schemas.DERIVED_UPDATE)
+    return days.upsert_days(spark, root, incoming, schemas.DERIVED_PARAMETERS, schemas.DERIVED_KEY,
+                            schemas.DERIVED_UPDATE, "window_start")
 
 
 def gold_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Daily statistics per subject and concept upserted into the aggregation table."""
     root = f"{new_run_folder(spark, 'gold_daily')}/gold/temporal_aggregations"
     rows = reshape.daily_stats(_imputed_long(spark, folder))
-    return layers.upsert_version(spark, root, rows, schemas.TEMPORAL_AGGREGATIONS,
-                                 schemas.TEMPORAL_KEY, schemas.TEMPORAL_UPDATE)
+    return days.upsert_days(spark, root, rows, schemas.TEMPORAL_AGGREGATIONS, schemas.TEMPORAL_KEY,
+                            schemas.TEMPORAL_UPDATE, "window_start", unique=True)
 
 
 def sofa_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,8 +376,8 @@ def refresh_clinical_scores(spark: SparkSession, folder: str, root: str) -> Data
         F.lit(presets.PF_RATIO_CONCEPT_ID).cast("bigint").alias("concept_id"),
         F.lit("PaO2/FiO2 ratio").alias("concept_name"), F.col("pf_measured").alias("value"))
     scores = scoring.sofa_long(long.unionByName(pf), derive.long_derived(long))
-    return layers.upsert_version(spark, root, scores, schemas.CLINICAL_SCORES,
-                                 schemas.CLINICAL_SCORES_KEY, schemas.CLINICAL_SCORES_UPDATE)
+    return days.upsert_days(spark, root, scores, schemas.CLINICAL_SCORES, schemas.CLINICAL_SCORES_KEY,
+                            schemas.CLINICAL_SCORES_UPDATE, "window_start", unique=True)
 
 
 def _gold_result(spark: SparkSession, job: str, frame: DataFrame, spec: str) -> DataFrame:

@@ -60,7 +60,6 @@ CONCEPT_COLUMNS = (
     ("epinephrine", 1343916),
 )
 CONCEPT_NAMES = tuple(name for name, _ in CONCEPT_COLUMNS)
-CONCEPT_ID = dict(CONCEPT_COLUMNS)
 
 URINE_CONCEPT_ID = 3014315
 FIO2_CONCEPT_ID = 42869590

@@ -38,12 +38,6 @@ def layer_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def ensure_layer(spark: SparkSession, path: str, spec: str) -> None:
-    """Create an empty table with schema ``spec`` at ``path`` unless one exists."""
-    if not layer_exists(spark, path):
-        spark.createDataFrame([], spec).write.mode("ignore").parquet(path)
-
-
 def scan_sql(spark: SparkSession, query: str, tables: dict[str, DataFrame] | None = None,
              args: dict | None = None) -> DataFrame:
     """Run a caller's SQL over named DataFrames registered as temporary views."""

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitalflow import schemas
 from vitalflow.operators import standardize
-from vitalflow.plans import layers
+from vitalflow.plans import days
 from vitalflow.sources.tables import read_layer
 
 HOURLY = ("subject_id bigint, concept_id bigint, time_window timestamp_ntz, n_rows bigint, "
@@ -45,7 +45,8 @@ def start_hourly_means(spark: SparkSession, silver_path: str, table_root: str, c
 
     No watermark: a late row updates its hour whenever it arrives.  Each
     micro-batch emits the changed hours (update mode) and upserts them into a
-    versioned table; replaying a batch replaces the same keys again.
+    table split by day, of which only the days with changes are written again;
+    replaying a batch replaces the same keys again.
     """
     silver = spark.readStream.schema(schemas.SILVER).parquet(silver_path)
     hours = silver.groupBy("subject_id", "concept_id",
@@ -54,8 +55,8 @@ def start_hourly_means(spark: SparkSession, silver_path: str, table_root: str, c
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         changed = batch.withColumn("mean_value", F.col("sum_value") / F.col("n_rows"))
-        layers.upsert_version(spark, table_root, changed, HOURLY, HOURLY_KEY,
-                              ("n_rows", "sum_value", "mean_value"))
+        days.upsert_days(spark, table_root, changed, HOURLY, HOURLY_KEY, ("n_rows", "sum_value", "mean_value"),
+                         "time_window", unique=True)
 
     writer = hours.writeStream.outputMode("update").foreachBatch(upsert_batch) \
         .option("checkpointLocation", checkpoint)
@@ -66,5 +67,5 @@ def start_hourly_means(spark: SparkSession, silver_path: str, table_root: str, c
 def run_hourly_means(spark: SparkSession, silver_path: str, table_root: str, checkpoint: str) -> DataFrame:
     """Aggregate everything available now and return the hourly table."""
     start_hourly_means(spark, silver_path, table_root, checkpoint).awaitTermination()
-    return layers.read_current(spark, table_root, HOURLY).select(
+    return days.read_days(spark, table_root, HOURLY).select(
         "subject_id", "concept_id", "time_window", "n_rows", "mean_value")
