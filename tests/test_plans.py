@@ -2,6 +2,10 @@
 
 import re
 
+import pytest
+
+from vitalflow import workspace
+from vitalflow.operators import keyed
 from vitalflow.plans import gold, layers, queries
 
 
@@ -67,3 +71,40 @@ def test_hot_subject_is_spread_over_days(spark):
     assert re.search(r"hashpartitioning\(subject_id#\d+L, _segment#\d+", text)
     got = {r.time_window: r.x for r in filled.where("subject_id = 1").collect()}
     assert got[t0 + dt.timedelta(hours=13)] == 7.0 and got[t0 + dt.timedelta(hours=24 * 59 + 1)] is not None
+
+
+def scans(text, table):
+    return len(re.findall(rf"Scan parquet[^\n]*/{table}\.parquet", text))
+
+
+@pytest.mark.parametrize("job", [queries.sofa_full, queries.gold_concept_run])
+def test_the_full_score_scans_each_source_once(spark, small, job, monkeypatch):
+    plans = []
+
+    def stored(df, name):
+        plans.append(plan_text(df))
+        return workspace.stored(df, name)
+
+    monkeypatch.setattr(queries, "stored", stored)
+    plans.append(plan_text(job(spark, small)))
+    for source in queries.SOURCES:
+        assert sum(scans(text, source) for text in plans) == 1, source
+
+
+def test_row_ids_scan_each_source_once(spark, small, monkeypatch):
+    plans = []
+
+    def stored(df, name):
+        plans.append(plan_text(df))
+        return workspace.stored(df, name)
+
+    monkeypatch.setattr(keyed, "stored", stored)
+    plans.append(plan_text(queries.assign_row_ids(spark, small)))
+    for source in queries.SOURCES:
+        assert sum(scans(text, source) for text in plans) == 1, source
+
+
+def test_ungrouped_carrying_has_no_window_over_all_rows(spark, small):
+    text = final_plan(queries.impute_locf_ungrouped(spark, small))
+    assert "Window" in text and "SinglePartition" not in text
+    assert not re.search(r"windowspecdefinition\([^,()]+ (ASC|DESC)", text)

@@ -1,7 +1,10 @@
 """Laws: loads are idempotent, fills keep observations, ids are stable and unique."""
 
 import datetime as dt
+import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from vitalflow import schemas
@@ -91,6 +94,33 @@ def test_row_ids_of_a_hot_group_of_copies(spark):
     assert ids.select("id").distinct().count() == 300
 
 
+def test_row_ids_that_collide_are_resolved(spark, monkeypatch):
+    # made up for the test: 700 rows with 900 copies of some, in no more than 4,096 ids
+    monkeypatch.setattr(keyed, "COPIES", 100)
+    rows = spark.range(700).selectExpr("id as a", "if(id % 3 = 0, null, concat('t', id)) as b")
+    df = rows.unionByName(rows.where("a = 5").crossJoin(spark.range(900)).select("a", "b"))
+    one, two = (keyed.assign_row_ids(df.repartition(n), bits=12).collect() for n in (2, 5))
+    assert len({r.id for r in one}) == len(one) == 1600 and all(-2048 <= r.id < 2048 for r in one)
+    assert sorted(one, key=str) == sorted(two, key=str)
+    assert Counter((r.a, r.b) for r in one) == Counter((r.a, r.b) for r in df.collect())
+
+
+@pytest.mark.parametrize("fill", [impute.impute_locf, impute.impute_nocb])
+def test_ungrouped_carrying_over_far_apart_times(spark, fill):
+    rnd = random.Random(5)
+    # made up for the test: few values, spread over minutes, days, years and centuries
+    spans = [rnd.uniform(0, 3600 * 24 * 10**k) for k in range(6) for _ in range(40)]
+    times = sorted(dt.datetime(1900, 1, 1) + dt.timedelta(seconds=int(s)) for s in spans)
+    rows = [(k, t, float(k) if rnd.random() < 0.05 else None) for k, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "subject_id bigint, time_window timestamp_ntz, x double")
+    got = [r.x for r in fill(df, cols=["x"], keys=(), tiebreak=("subject_id",)).orderBy("subject_id").collect()]
+    expected, last = [], None
+    for _, _, x in rows if fill is impute.impute_locf else reversed(rows):
+        last = x if x is not None else last
+        expected.append(last)
+    assert got == (expected if fill is impute.impute_locf else expected[::-1])
+
+
 def test_seeding_twice_equals_seed(spark, small, scratch):
     mapping = read_source(spark, small, "parameter_mapping")
     limits = read_source(spark, small, "physiological_limits")

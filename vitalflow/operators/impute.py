@@ -5,7 +5,8 @@ task: rows are first filled inside short time segments of a key (one day by
 default), then a small table with the last (or first) value of every segment
 is scanned per key and joined back to fill what the segment could not.  The
 segment table has one row per key and segment, bounded by the time span, not
-by the number of rows.
+by the number of rows.  Without keys, segments are single times, and their
+table is scanned in several levels.
 """
 
 from __future__ import annotations
@@ -38,6 +39,33 @@ def _order_struct(order) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
+#: Levels above single days in an ungrouped scan: spans of 4096 days, and all spans that timestamps can have.
+LEVELS = 2
+
+
+def _carried_in(edges: DataFrame, n: int, forward: bool, levels: int = LEVELS) -> DataFrame:
+    """``_carry_<i>`` for every ``_key_seg``: the last value of ``_edge_<i>`` in the segments before it.
+
+    A prefix scan in levels: segments are scanned within their ``_span``, and what
+    precedes a span comes from scanning the spans within the next wider ones.  So a
+    task sees the segments of one span, never all of them.
+    """
+    order = F.col("_key_seg") if forward else F.col("_key_seg").desc()
+    before = Window.partitionBy("_span").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = edges.select("_key_seg", "_span", *[
+        F.last(f"_edge_{i}", ignorenulls=True).over(before).alias(f"_carry_{i}") for i in range(n)])
+    if not levels:
+        return inside.drop("_span")
+    pick = F.max_by if forward else F.min_by
+    spans = edges.groupBy("_span").agg(*[
+        pick(f"_edge_{i}", F.when(F.col(f"_edge_{i}").isNotNull(), F.col("_key_seg"))).alias(f"_edge_{i}") for i in range(n)])
+    spans = spans.withColumnRenamed("_span", "_key_seg").withColumn("_span", F.shiftright("_key_seg", 12))
+    above = _carried_in(spans, n, forward, levels - 1).select(
+        F.col("_key_seg").alias("_span"), *[F.col(f"_carry_{i}").alias(f"_above_{i}") for i in range(n)])
+    return inside.join(above, "_span", "left").select("_key_seg", *[
+        F.coalesce(f"_carry_{i}", f"_above_{i}").alias(f"_carry_{i}") for i in range(n)])
+
+
 def _carry(df: DataFrame, cols, keys, time: str, tiebreak, segment, direction: str,
            peers: bool) -> DataFrame:
     keys, cols = list(keys), list(cols)
@@ -64,11 +92,17 @@ def _carry(df: DataFrame, cols, keys, time: str, tiebreak, segment, direction: s
     # it from the filled rows keeps one shuffle of the input for both branches.
     summary = filled.groupBy(*keys, _SEG).agg(*[
         pick(F.col(f"_local_{i}"), _order_struct(order)).alias(f"_edge_{i}") for i in range(len(cols))])
-    w2 = Window.partitionBy(*keys).orderBy(F.col(_SEG) if forward else F.col(_SEG).desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(*[F.col(k).alias(f"_key_{j}") for j, k in enumerate(keys)],
-                             F.col(_SEG).alias("_key_seg"), *[
-        F.last(f"_edge_{i}", ignorenulls=True).over(w2).alias(f"_carry_{i}") for i in range(len(cols))])
+    if keys:
+        w2 = Window.partitionBy(*keys).orderBy(F.col(_SEG) if forward else F.col(_SEG).desc()) \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        carried = summary.select(*[F.col(k).alias(f"_key_{j}") for j, k in enumerate(keys)],
+                                 F.col(_SEG).alias("_key_seg"), *[
+            F.last(f"_edge_{i}", ignorenulls=True).over(w2).alias(f"_carry_{i}") for i in range(len(cols))])
+    else:
+        day = F.datediff(F.col("_key_seg"), F.lit("0001-01-01").cast("date"))
+        # dealt out once, the edges serve every level of the scan
+        edges = summary.withColumnRenamed(_SEG, "_key_seg").withColumn("_span", day).repartition("_span")
+        carried = _carried_in(edges, len(cols), forward)
     same = [F.col(k).eqNullSafe(F.col(f"_key_{j}")) for j, k in enumerate(keys)]
     joined = filled.join(carried, same + [F.col(_SEG) == F.col("_key_seg")], "left")
     out = joined.withColumns({

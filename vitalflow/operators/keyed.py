@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalflow.workspace import stored
+
 
 class DuplicateKeyError(ValueError):
     """An incoming batch repeats a key."""
@@ -42,36 +46,62 @@ def upsert(target: DataFrame, incoming: DataFrame, keys, update_cols) -> DataFra
     return j.select(*out)
 
 
-def assign_row_ids(df: DataFrame, out: str = "id") -> DataFrame:
-    """Add a 64-bit surrogate id from the row's content and its copy number.
+#: Copies of one row that are numbered in one go.
+COPIES = 10_000
+
 
-    Identical rows are numbered 1..n; the id hashes the content with that
-    number, so it never depends on partitioning, time zone or rows of other
-    content.  Rows are counted per content and input partition with a hash
-    aggregate (no sort), and the copies are regenerated from the count.  Only
-    contents found in several input partitions need an offset, taken from a
-    small table of their per-partition counts, so a huge group of identical
-    rows is numbered by many tasks at once.
+def _copies(contents: DataFrame, cols) -> DataFrame:
+    """Every row of ``contents`` ``_n`` times, numbered from 1 in ``_copy``.
+
+    Many copies of one row are dealt to all tasks in runs of ``COPIES``.
+    """
+    def run(start: Column, length: Column) -> Column:
+        return F.explode(F.sequence(start, start + length - 1)).alias("_copy")
+
+    one = F.lit(1).cast("bigint")
+    few = contents.where(F.col("_n") <= COPIES).select(*cols, run(one, F.col("_n")))
+    parts = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = F.explode(F.sequence(one, F.col("_n"), F.lit(COPIES).cast("bigint"))).alias("_start")
+    many = contents.where(F.col("_n") > COPIES).select(*cols, "_n", starts).repartition(parts)
+    return few.unionByName(many.select(*cols, run(F.col("_start"), F.least(F.lit(COPIES), F.col("_n") - F.col("_start") + 1))))
+
+
+def assign_row_ids(df: DataFrame, out: str = "id", bits: int = 64) -> DataFrame:
+    """Add a surrogate id that no two rows share, made of the row's content and copy number.
+
+    Rows are counted per content once and stored, so a huge group of identical
+    rows shrinks before it is shuffled.  Copy ``k`` of a content gets a hash of
+    both, which does not depend on partitioning, time zone or other rows.  Hashes
+    of ``bits`` bits can collide: all ids are counted, and of rows that share one
+    the first by content keeps it while the others try further hashes until they
+    find an id that no row has.
     """
     cols = df.columns
-    per_part = df.withColumn("_part", F.spark_partition_id()).groupBy(*cols, "_part") \
-        .agg(F.count(F.lit(1)).alias("_n"))
-    spread = per_part.groupBy(*cols).agg(F.count(F.lit(1)).alias("_parts")).where(F.col("_parts") > 1) \
-        .drop("_parts")
-    shared = per_part.join(spread, [per_part[c].eqNullSafe(spread[c]) for c in cols], "left_semi")
-    before = Window.partitionBy(*[F.col(c) for c in cols]).orderBy("_part") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = shared.select(*[F.col(c).alias(f"_k_{i}") for i, c in enumerate(cols)],
-                            F.col("_part").alias("_k_part"),
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    same = [F.col(c).eqNullSafe(F.col(f"_k_{i}")) for i, c in enumerate(cols)]
-    numbered = per_part.join(offsets, same + [F.col("_part") == F.col("_k_part")], "left")
-    copies = numbered.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
-    copy_no = F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_copy")
+    contents = stored(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")), "row_contents")
     # the hash passes over NULLs, so their places are hashed as well
     missing = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in cols])
-    ident = F.xxhash64(*[F.col(c) for c in cols], missing, copy_no)
-    return copies.select(*[F.col(c) for c in cols], ident.alias(out))
+
+    def ident(*more: Column) -> Column:
+        return F.shiftright(F.xxhash64(*[F.col(c) for c in cols], missing, F.col("_copy"), *more), 64 - bits)
+
+    rows = _copies(contents, cols).withColumn(out, ident())
+    shared = stored(rows.groupBy(out).count().where("count > 1").select(out), "shared_row_ids")
+    if shared.isEmpty():
+        return rows.drop("_copy")
+    first = F.row_number().over(Window.partitionBy(out).orderBy(*cols, "_copy")) == 1
+    moved = stored(rows.join(shared, out, "left_semi").withColumn("_first", first).where("not _first"), "moved_rows")
+    waiting, settled = moved, []
+    while not waiting.isEmpty():
+        tried = waiting.withColumn(out, ident(F.lit(len(settled) + 1)))
+        taken = reduce(DataFrame.union, [t.select(out) for t in (rows, *settled)])
+        taken = taken.join(tried.select(out), out, "left_semi").distinct().withColumn("_taken", F.lit(True))
+        tried = stored(tried.withColumn("_first", first).join(taken, out, "left")
+                       .withColumn("_free", F.col("_first") & F.col("_taken").isNull()), "moved_rows")
+        free, waiting = (tried.where(c).select(*cols, "_copy", out) for c in ("_free", "not _free"))
+        settled.append(free)
+    gone = moved.select(*[F.col(c).alias(f"_gone_{i}") for i, c in enumerate([*cols, "_copy"])])
+    same = [F.col(c).eqNullSafe(F.col(f"_gone_{i}")) for i, c in enumerate([*cols, "_copy"])]
+    return reduce(DataFrame.unionByName, [rows.join(gone, same, "left_anti"), *settled]).select(*cols, out)
 
 
 def check_constraints(df: DataFrame, not_null=(), max_length=(), unique_key=()) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from vitalflow import schemas
 from vitalflow.operators import keyed
 from vitalflow.plans import layers
-from vitalflow.sources.sinks import write_table
 
 RECORD = "day string, load string"
 _DAY = "_day"
@@ -40,11 +39,14 @@ def read_days(spark: SparkSession, root: str, spec: str, loads: dict[str, str] |
 
 
 def _write_load(df: DataFrame, root: str, time_col: str) -> dict[str, str]:
-    """Store ``df`` as a new load and tell which days it has; days are gathered, large ones split."""
+    """Store ``df`` as a new load and tell which days it has; each day is written by one task."""
     spark, load = df.sparkSession, uuid.uuid4().hex
     day = F.coalesce(F.to_date(time_col).cast("string"), F.lit(NO_DAY))
     path = f"{root}/loads/{load}"
-    write_table(df.withColumn(_DAY, day).hint("rebalance", _DAY), path, "fail", (_DAY,))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # no reader sees the load before it is in a record, so tasks may move their files into place themselves
+    df.withColumn(_DAY, day).repartition(parts, _DAY).write.partitionBy(_DAY) \
+        .option("mapreduce.fileoutputcommitter.algorithm.version", 2).parquet(path)
     folders = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{_DAY}=*")
     found = folders.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folders) or []
     return {f.getPath().getName().removeprefix(f"{_DAY}="): load for f in found}

@@ -25,15 +25,16 @@ EXTRACTS = {
 }
 
 
-def extract_source(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    """Bronze-shaped rows of one raw source table in ``folder``."""
+def extract_source(spark: SparkSession, folder: str, source: str, events: DataFrame | None = None) -> DataFrame:
+    """Bronze-shaped rows of one raw source table in ``folder``, or of its rows ``events`` if given."""
     spec, dictionary = EXTRACTS[source]
-    return ingest.extract(read_source(spark, folder, source), read_source(spark, folder, dictionary), spec)
+    events = read_source(spark, folder, source) if events is None else events
+    return ingest.extract(events, read_source(spark, folder, dictionary), spec)
 
 
-def bronze_batch(spark: SparkSession, folder: str, sources=tuple(EXTRACTS)) -> DataFrame:
-    """All listed sources stacked in bronze layout, repeated rows kept."""
-    return ingest.union_sources([extract_source(spark, folder, s) for s in sources])
+def bronze_batch(spark: SparkSession, folder: str, sources=tuple(EXTRACTS), given: dict[str, DataFrame] | None = None) -> DataFrame:
+    """All listed sources stacked in bronze layout, repeated rows kept; ``given`` frames stand for their source."""
+    return ingest.union_sources([extract_source(spark, folder, s, (given or {}).get(s)) for s in sources])
 
 
 def concept_rows(spark: SparkSession, folder: str, *concept_ids: int) -> DataFrame:

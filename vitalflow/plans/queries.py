@@ -445,11 +445,27 @@ def refresh_layers(spark: SparkSession, folder: str, root: str) -> DataFrame:
     return spark.read.schema(DEFAULT_RESULT).parquet(gold_path)
 
 
+def _score_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Silver rows, charted ventilator modes in bronze layout and infusions for the full score.
+
+    The score reads its inputs several times, so what it needs of each source is
+    taken from it in one scan and stored.  Text is kept for ventilator modes only.
+    """
+    infusions = read_source(spark, folder, "inputevents").where(F.col("itemid").isin(*presets.INPUT_ITEMS))
+    infusions = stored(infusions, "score_infusions")
+    bronze = layers.bronze_batch(spark, folder, given={"inputevents": infusions})
+    kept = {"subject_id", "charttime", "itemid", "valuenum", "valueuom"}
+    text = F.when(F.col("itemid") == presets.VENTILATOR_MODE_ITEM, F.col("value"))
+    slim = bronze.select(*[F.col(f.name) if f.name in kept else (text if f.name == "value" else F.lit(None).cast(f.dataType)).alias(f.name)
+                           for f in bronze.schema])
+    slim = stored(slim.where("valuenum is not null or value is not null"), "score_readings")
+    return layers.silver_rows(slim, spark, folder), slim.where(F.col("itemid") == presets.VENTILATOR_MODE_ITEM), infusions
+
+
 def gold_concept_run(spark: SparkSession, folder: str) -> DataFrame:
     """Per-concept run: masked outliers, 4-hour windows, tiered fill, full SOFA."""
-    return gold.concept_run(_silver(spark, folder), _bronze(spark, folder),
-                            read_source(spark, folder, "physiological_limits"),
-                            read_source(spark, folder, "inputevents"))
+    silver, modes, infusions = _score_inputs(spark, folder)
+    return gold.concept_run(silver, modes, read_source(spark, folder, "physiological_limits"), infusions)
 
 
 def sofa_full(spark: SparkSession, folder: str) -> DataFrame:
@@ -458,10 +474,9 @@ def sofa_full(spark: SparkSession, folder: str) -> DataFrame:
     Oxygen percentages become fractions, then implausible values are masked, so a
     mistyped entry cannot score.
     """
-    silver = standardize.mask_outliers(standardize.oxygen_fractions(_silver(spark, folder)),
-                                       read_source(spark, folder, "physiological_limits"))
-    return gold.sofa_full_hourly(silver, _bronze(spark, folder),
-                                 read_source(spark, folder, "inputevents"))
+    silver, modes, infusions = _score_inputs(spark, folder)
+    silver = standardize.mask_outliers(standardize.oxygen_fractions(silver), read_source(spark, folder, "physiological_limits"))
+    return gold.sofa_full_hourly(silver, modes, infusions)
 
 
 # --- comparison of methods and reports ------------------------------------------------
