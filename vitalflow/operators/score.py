@@ -10,7 +10,9 @@ by the caller before scoring.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import warnings
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalflow import presets
@@ -28,7 +30,8 @@ def score_frame(df: DataFrame, spec: presets.ScoreSpec, strict: bool = False) ->
 
     A component is skipped when its column is absent, its lists are
     malformed (``len(scores) != len(thresholds) + 1``) or its column has no
-    value in the whole table; under ``strict`` a skip raises instead.
+    value in the whole table; under ``strict`` a skip raises instead.  Lists
+    that give worse values fewer points are used as they are, with a warning.
     """
     usable, problems = [], []
     for comp in spec.components:
@@ -41,6 +44,10 @@ def score_frame(df: DataFrame, spec: presets.ScoreSpec, strict: bool = False) ->
     if strict and problems:
         raise ValueError("; ".join(problems))
 
+    for comp in usable:
+        if comp.inverted:
+            warnings.warn(f"{spec.name}: {comp.name} gives some worse values fewer points than better ones", stacklevel=2)
+
     checks = []
     for i, comp in enumerate(usable):
         checks.append(F.count(q(comp.column)).alias(f"v{i}"))
@@ -93,6 +100,30 @@ def skip_report(result: DataFrame, method: str, inputs: dict[str, str], spec: pr
         reason.isNotNull().alias("skipped"), reason.alias("reason"))
 
 
+def direction_warnings(result: DataFrame, method: str, inputs: dict[str, str], name: str = "sofa") -> DataFrame:
+    """Components of a run that give worse values fewer points than better ones, with the rows affected.
+
+    ``inputs`` names each component's column in ``result``.  A row is affected if
+    some more points went to a better value, so the best value of each number of
+    points decides, and no rows are compared with each other.  Components
+    without any row that has both a value and points are left out.
+    """
+    parts = []
+    for component, column in inputs.items():
+        if column in result.columns:
+            good = -q(column) if component in presets.HIGHER_IS_WORSE else q(column)
+            parts.append(F.struct(F.lit(component).alias("component"), good.alias("good"), q(f"{name}_{component}").alias("points")))
+    rows = result.select(F.explode(F.array(*parts)).alias("r")).select("r.*").where("good is not null and points is not null")
+    levels = rows.groupBy("component", "points").agg(F.max("good").alias("best"))
+    more = Window.partitionBy("component").orderBy(F.desc("points")).rowsBetween(Window.unboundedPreceding, -1)
+    bounds = levels.withColumn("bound", F.max("best").over(more)).select("component", "points", "bound")
+    counts = rows.join(F.broadcast(bounds), ["component", "points"]).groupBy("component").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max_by("points", "good").alias("points_best"),
+        F.min_by("points", "good").alias("points_worst"), F.count_if(F.col("good") < F.col("bound")).alias("n_inverted"))
+    return counts.select(F.lit(method).alias("method"), "component", "n_rows", "points_best", "points_worst", "n_inverted",
+                         (F.col("n_inverted") > 0).alias("inverted"))
+
+
 # Inclusive SOFA bands of the long table: (condition, points) checked in order;
 # anything else, NULL included, gets the worst band.
 RESPIRATORY_BANDS = ((lambda v: v >= 400, 0), (lambda v: v >= 300, 1), (lambda v: v >= 200, 2),

@@ -77,6 +77,28 @@ def standardize(bronze: DataFrame, mapping: DataFrame, limits: DataFrame,
     )
 
 
+def row_fates(events: DataFrame, labels: DataFrame, items, value: str, unit: str, mapping: DataFrame,
+              limits: DataFrame) -> DataFrame:
+    """Rows of a raw source by item and by what becomes of them on their way to clean standard rows.
+
+    ``labels`` is the dictionary of the source and ``items`` the list it is loaded by.
+    Each row counts under the first reason that applies: not loaded, no number,
+    unmapped, outlier; or it arrives clean.
+    """
+    rows = events.select("itemid", F.col(value).cast("double").alias("_value"), F.col(unit).alias("_unit"))
+    concepts = mapping.select(F.col("source_itemid").alias("itemid"), F.col("target_concept_id").alias("_concept"))
+    ranges = limits.select(F.col("concept_id").alias("_concept"), "min_value", "max_value")
+    known = labels.select("itemid", "label", F.lit(True).alias("_known"))
+    rows = rows.join(known, "itemid", "left").join(concepts, "itemid", "left").join(ranges, "_concept", "left")
+    converted, _ = convert_units(F.col("itemid"), F.col("_unit"), F.col("_value"))
+    loaded = F.col("itemid").isin(list(items)) & F.coalesce("_known", F.lit(False))
+    fate = F.when(~loaded, "not_loaded").when(F.col("_value").isNull(), "no_number").when(F.col("_concept").isNull(), "unmapped") \
+        .when(outlier_flag(converted, F.col("min_value"), F.col("max_value")), "outlier").otherwise("clean")
+    return rows.withColumn("_fate", fate).groupBy("itemid").agg(
+        F.min("label").alias("label"), F.count(F.lit(1)).alias("n_source"),
+        *[F.count_if(F.col("_fate") == f).alias(f"n_{f}") for f in ("not_loaded", "no_number", "unmapped", "outlier", "clean")])
+
+
 def select_clean_concepts(silver: DataFrame, names=presets.CLEAN_CONCEPT_NAMES) -> DataFrame:
     """Non-outlier rows of the named concepts (exact, case-sensitive names)."""
     return silver.where((F.col("is_outlier") == F.lit(False)) & F.col("concept_name").isin(list(names)))

@@ -181,22 +181,32 @@ def compare_methods(clean: DataFrame) -> DataFrame:
     return out
 
 
+#: Column of each score component in the results of the presets.
+DERIVED_INPUTS, MEASURED_INPUTS = ({
+    "respiratory": "pf_room_air", "coagulation": "platelets", "liver": "bilirubin", "cardiovascular": pressure,
+    "cns": "gcs_total", "renal": "creatinine"} for pressure in ("map_derived", "map_measured"))
+
+
 def skip_report(silver: DataFrame) -> DataFrame:
     """What each of the four presets skipped, from its result."""
-    derived, measured = ({
-        "respiratory": "pf_room_air", "coagulation": "platelets", "liver": "bilirubin", "cardiovascular": pressure,
-        "cns": "gcs_total", "renal": "creatinine"} for pressure in ("map_derived", "map_measured"))
     parts = [
-        score.skip_report(run_default(silver), "default", measured, presets.SOFA_DEFAULT,
+        score.skip_report(run_default(silver), "default", MEASURED_INPUTS, presets.SOFA_DEFAULT,
                           unreadable=("map_derived", "shock_index", "pf_ratio")),
-        score.skip_report(run_forward_fill(silver), "forward_fill", derived, presets.SOFA_FORWARD_FILL,
+        score.skip_report(run_forward_fill(silver), "forward_fill", DERIVED_INPUTS, presets.SOFA_FORWARD_FILL,
                           ("pf_room_air", "map_derived")),
-        score.skip_report(run_median(silver), "median", derived, presets.SOFA_MEDIAN, ("pf_room_air", "map_derived")),
-        score.skip_report(run_last_value(silver), "last_value", measured, presets.SOFA_LAST_VALUE, ("pf_room_air",)),
+        score.skip_report(run_median(silver), "median", DERIVED_INPUTS, presets.SOFA_MEDIAN, ("pf_room_air", "map_derived")),
+        score.skip_report(run_last_value(silver), "last_value", MEASURED_INPUTS, presets.SOFA_LAST_VALUE, ("pf_room_air",)),
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
+def direction_warnings(silver: DataFrame) -> DataFrame:
+    """Components of the four presets that give worse values fewer points than better ones."""
+    runs = (("default", run_default, MEASURED_INPUTS), ("forward_fill", run_forward_fill, DERIVED_INPUTS),
+            ("median", run_median, DERIVED_INPUTS), ("last_value", run_last_value, MEASURED_INPUTS))
+    return reduce(DataFrame.unionByName, [score.direction_warnings(run(silver), name, inputs) for name, run, inputs in runs])
+
+
 def dose_rate() -> Column:
     """Infusion rate in µg/kg/min from ``rate``, ``rateuom`` and ``patientweight``.
 

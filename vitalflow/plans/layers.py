@@ -49,6 +49,15 @@ def concept_rows(spark: SparkSession, folder: str, *concept_ids: int) -> DataFra
     return silver_rows(bronze_batch(spark, folder, sources).where(F.col("itemid").isin(items)), spark, folder)
 
 
+def reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """For every item of every source, how many rows reach silver clean and why the others do not."""
+    mapping, limits = (read_source(spark, folder, t) for t in ("parameter_mapping", "physiological_limits"))
+    parts = [standardize.row_fates(read_source(spark, folder, source), read_source(spark, folder, dictionary), spec.items,
+                                   spec.valuenum_column, spec.unit_column, mapping, limits)
+             .select(F.lit(source).alias("source_table"), "*") for source, (spec, dictionary) in EXTRACTS.items()]
+    return ingest.union_sources(parts)
+
+
 def chart_month(ts: Column) -> Column:
     """First day of the month of a timestamp, the bronze partition value."""
     return F.trunc(F.to_date(ts), "month")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitalflow import presets, schemas
 from vitalflow.functions.columns import floor_time
-from vitalflow.operators import care, derive, impute, keyed, reports, reshape, risk, standardize
+from vitalflow.operators import care, cohort, derive, impute, keyed, monitoring, reports, reshape, risk, standardize
 from vitalflow.operators import score as scoring
 from vitalflow.plans import days, gold, layers
 from vitalflow.sources import csv_ingest, sinks
@@ -495,6 +495,11 @@ def score_skip_report(spark: SparkSession, folder: str) -> DataFrame:
     return gold.skip_report(stored(_silver(spark, folder), "skip_report_silver"))
 
 
+def score_direction_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Score components that give worse values fewer points than better ones, per preset."""
+    return gold.direction_warnings(stored(_silver(spark, folder), "direction_warnings_silver"))
+
+
 def describe_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution of totals and components per method."""
     return reports.describe_measures(compare_methods(spark, folder), "method", gold.SCORE_COLUMNS)
@@ -579,6 +584,36 @@ def drug_effect_on_vitals(spark: SparkSession, folder: str) -> DataFrame:
     return care.drug_effect_on_vitals(read_source(spark, folder, "inputevents"), vitals)
 
 
+def hypotension_burden(spark: SparkSession, folder: str) -> DataFrame:
+    """How long and how deeply each stay's mean arterial pressure was low, with the heart rate meanwhile."""
+    rows = layers.concept_rows(spark, folder, presets.MAP_CONCEPT[0], presets.HEART_RATE_CONCEPT_ID)
+    pressures = rows.where((F.col("concept_id") == presets.MAP_CONCEPT[0]) & ~F.col("is_outlier"))
+    return monitoring.hypotension_burden(pressures, rows.where(F.col("concept_id") == presets.HEART_RATE_CONCEPT_ID))
+
+
+def kidney_injury_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage of acute kidney injury at every creatinine measurement."""
+    return monitoring.kidney_injury_stages(layers.concept_rows(spark, folder, presets.CREATININE_CONCEPT_ID).where("not is_outlier"))
+
+
+def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of every source row on its way through the layers, per source and item."""
+    return layers.reconciliation(spark, folder)
+
+
+COHORT = ("subject_id bigint, stay_id bigint, hadm_id bigint, gender string, age int, admission_type string, "
+          "stay_start timestamp_ntz, stay_end timestamp_ntz, los_hours double, first_day_sofa int, max_sofa int, "
+          "ventilated_hours bigint, vasopressor boolean, readmitted_30d boolean")
+
+
+def icu_stay_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """The research table of intensive-care stays, written as a gold table."""
+    stays = cohort.stay_spans(*(read_source(spark, folder, t) for t in ("chartevents", "inputevents", "outputevents")))
+    people = [read_source(spark, folder, t) for t in ("patients", "admissions")]
+    table = cohort.stay_cohort(stays, *people, sofa_full(spark, folder), derive_ventilation(spark, folder))
+    return _gold_result(spark, "icu_stay_cohort", table, COHORT)
+
+
 def next_day_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted probability that a held-out subject's next day brings a high-risk score."""
     return risk.next_day_risk(sofa_full(spark, folder))

@@ -568,6 +568,85 @@ SCORE_SKIP_REPORT = "\nUNION ALL\n".join((
     _skipped("last_value", GOLD_RUN_LAST_VALUE, *_LAB_PARTS, ("component", "respiratory", "pf_room_air", None),
              ("component", "cardiovascular", "map_measured", None), ("formula", "pf_room_air", "pf_room_air", None))))
 
+_RUNS = (("default", GOLD_RUN_DEFAULT, "map_measured"), ("forward_fill", GOLD_RUN_FORWARD_FILL, "map_derived"),
+         ("median", GOLD_RUN_MEDIAN, None), ("last_value", GOLD_RUN_LAST_VALUE, "map_measured"))
+
+
+def _values_and_points(method: str, result: str, pressure: str | None) -> str:
+    """Value, counted up as it gets better, and points of every component of one run."""
+    columns = {"cns": "gcs_total"} if pressure is None else {
+        "cns": "gcs_total", "coagulation": "platelets", "liver": "-bilirubin", "renal": "-creatinine", "cardiovascular": pressure}
+    if method in ("forward_fill", "last_value"):
+        columns["respiratory"] = "pf_room_air"
+    rows = " UNION ALL ".join(f"SELECT '{name}' AS component, {value} AS good, sofa_{name} AS points FROM result"
+                              for name, value in columns.items())
+    return f"SELECT '{method}' AS method, * FROM (WITH result AS ({result}) {rows}) WHERE good IS NOT NULL AND points IS NOT NULL"
+
+
+SCORE_DIRECTION_WARNINGS = "WITH r AS (" + "\nUNION ALL\n".join(_values_and_points(*run) for run in _RUNS) + """),
+levels AS (SELECT DISTINCT method, component, good, points FROM r)
+SELECT method, component, COUNT(*) AS n_rows, arg_max(points, good) AS points_best, arg_min(points, good) AS points_worst,
+  COUNT(*) FILTER (WHERE beaten) AS n_inverted, COUNT(*) FILTER (WHERE beaten) > 0 AS inverted
+FROM (SELECT r.*, EXISTS (SELECT 1 FROM levels l WHERE l.method = r.method AND l.component = r.component
+                          AND l.good > r.good AND l.points > r.points) AS beaten FROM r)
+GROUP BY method, component"""
+
+HYPOTENSION_BURDEN = _with(**_BASE) + f""", readings AS (
+SELECT subject_id, stay_id, charttime AS t, AVG(value) AS v FROM silver
+WHERE concept_id = {presets.MAP_CONCEPT[0]} AND NOT is_outlier AND stay_id IS NOT NULL GROUP BY ALL
+), held AS (
+SELECT *, CASE WHEN LEAD(t) OVER w IS NULL THEN 0 ELSE LEAST(epoch_us(LEAD(t) OVER w) - epoch_us(t), 7200000000) / 3600000000 END AS h,
+  COALESCE(v < 65 AND LAG(v) OVER w < 65 AND t - LAG(t) OVER w <= INTERVAL 2 HOUR, FALSE) AS goes_on
+FROM readings WINDOW w AS (PARTITION BY subject_id, stay_id ORDER BY t)
+), numbered AS (
+SELECT *, COUNT(*) FILTER (WHERE NOT goes_on) OVER (PARTITION BY subject_id, stay_id ORDER BY t) AS spell FROM held
+), spells AS (
+SELECT subject_id, stay_id, SUM(h) AS h FROM numbered WHERE v < 65 GROUP BY subject_id, stay_id, spell
+)
+SELECT subject_id, stay_id, SUM(h) AS monitored_hours, COALESCE(SUM(h) FILTER (WHERE v < 65), 0) AS low_hours,
+  COALESCE((SELECT MAX(s.h) FROM spells s WHERE s.subject_id = n.subject_id AND s.stay_id = n.stay_id), 0) AS longest_low_hours,
+  COALESCE(SUM((65 - v) * h) FILTER (WHERE v < 65), 0) AS deficit, CASE WHEN SUM(h) > 0 THEN SUM(v * h) / SUM(h) END AS mean_map,
+  (SELECT median(r.value) FROM silver r JOIN held l ON l.subject_id = r.subject_id AND l.stay_id = r.stay_id
+   WHERE r.concept_id = {presets.HEART_RATE_CONCEPT_ID} AND l.v < 65 AND r.charttime >= l.t
+   AND epoch_us(r.charttime) < epoch_us(l.t) + l.h * 3600000000
+   AND r.subject_id = n.subject_id AND r.stay_id = n.stay_id) AS low_heart_rate
+FROM numbered n GROUP BY subject_id, stay_id"""
+
+KIDNEY_INJURY_STAGES = _with(**_BASE) + f""", c AS (
+SELECT subject_id, charttime, MAX(value) AS creatinine, CAST(MAX(value) AS DECIMAL(18,4)) AS v FROM silver
+WHERE concept_id = {presets.CREATININE_CONCEPT_ID} AND NOT is_outlier GROUP BY ALL
+), lows AS (
+SELECT a.subject_id, a.charttime, a.creatinine, a.v, MIN(b.v) AS week,
+  MIN(b.v) FILTER (WHERE b.charttime >= a.charttime - INTERVAL 48 HOUR) AS days
+FROM c a JOIN c b ON a.subject_id = b.subject_id AND b.charttime BETWEEN a.charttime - INTERVAL 7 DAY AND a.charttime GROUP BY ALL
+), staged AS (
+SELECT *, CASE WHEN v >= 3 * week OR (v >= 4 AND (v >= 1.5 * week OR v - days >= 0.3)) THEN 3 WHEN v >= 2 * week THEN 2
+  WHEN v >= 1.5 * week OR v - days >= 0.3 THEN 1 ELSE 0 END AS stage FROM lows
+)
+SELECT subject_id, charttime, creatinine, CAST(week AS DOUBLE) AS baseline, stage,
+  stage > 0 AND (LAG(stage) OVER w IS NULL OR LAG(stage) OVER w = 0 OR charttime - LAG(charttime) OVER w > INTERVAL 7 DAY) AS new_injury
+FROM staged WINDOW w AS (PARTITION BY subject_id ORDER BY charttime)"""
+
+
+def _fates(source: str, dictionary: str, items, value: str, unit: str) -> str:
+    return f"""SELECT '{source}' AS source_table, e.itemid, d.label, CASE
+  WHEN e.itemid NOT IN ({_in(items)}) OR d.itemid IS NULL THEN 'not_loaded' WHEN e.{value} IS NULL THEN 'no_number'
+  WHEN m.source_itemid IS NULL THEN 'unmapped'
+  WHEN CASE WHEN e.itemid = 223762 AND e.{unit} = '°F' THEN (e.{value} - 32) * 5 / 9 ELSE e.{value} END
+       NOT BETWEEN l.min_value AND l.max_value THEN 'outlier' ELSE 'clean' END AS fate
+FROM {source} e LEFT JOIN {dictionary} d ON d.itemid = e.itemid LEFT JOIN parameter_mapping m ON m.source_itemid = e.itemid
+LEFT JOIN physiological_limits l ON l.concept_id = m.target_concept_id"""
+
+
+LAYER_RECONCILIATION = "WITH f AS (" + "\nUNION ALL\n".join((
+    _fates("chartevents", "d_items", presets.CHART_ITEMS, "valuenum", "valueuom"),
+    _fates("labevents", "d_labitems", presets.LAB_ITEMS, "valuenum", "valueuom"),
+    _fates("inputevents", "d_items", presets.INPUT_ITEMS, "amount", "amountuom"),
+    _fates("outputevents", "d_items", presets.OUTPUT_ITEMS, "value", "valueuom"))) + """)
+SELECT source_table, itemid, label, COUNT(*) AS n_source,
+  """ + ", ".join(f"COUNT(*) FILTER (WHERE fate = '{f}') AS n_{f}" for f in ("not_loaded", "no_number", "unmapped", "outlier", "clean")) + """
+FROM f GROUP BY source_table, itemid, label"""
+
 # Query name -> reference SQL of its result.
 BY_QUERY = {
     "bronze_load_chartevents": BRONZE_LOAD_CHARTEVENTS,
@@ -632,6 +711,10 @@ BY_QUERY = {
     "score_skip_report": SCORE_SKIP_REPORT,
     "fluid_balance_daily": FLUID_BALANCE_DAILY,
     "drug_effect_on_vitals": DRUG_EFFECT_ON_VITALS,
+    "score_direction_warnings": SCORE_DIRECTION_WARNINGS,
+    "hypotension_burden": HYPOTENSION_BURDEN,
+    "kidney_injury_stages": KIDNEY_INJURY_STAGES,
+    "layer_reconciliation": LAYER_RECONCILIATION,
 }
 
 STREAM_BRONZE_INGEST = BRONZE_REFRESH_ALL

@@ -65,6 +65,8 @@ URINE_CONCEPT_ID = 3014315
 FIO2_CONCEPT_ID = 42869590
 SODIUM_CONCEPT_ID = 3019550
 VENTILATOR_MODE_ITEM = 224688
+VASOPRESSOR_ITEMS = (221906, 221289, 221662, 221668, 222315, 221261)
+CREATININE_CONCEPT_ID = 3016723
 
 # Fahrenheit temperature item converted to Celsius in the silver layer.
 FAHRENHEIT_ITEM = 223762
@@ -155,6 +157,10 @@ VITAL_CONCEPT_IDS = (3027598, 3004249, 3012888, 37168599, 4020553, 4313591)
 # --- Threshold scores ------------------------------------------------------------
 
 
+#: Components whose higher values are worse; lower values are worse for the others.
+HIGHER_IS_WORSE = ("liver", "renal")
+
+
 @dataclass(frozen=True)
 class Component:
     """One score component: points from thresholds on one column.
@@ -177,6 +183,22 @@ class Component:
     def well_formed(self) -> bool:
         return len(self.scores) == len(self.thresholds) + 1
 
+    def points(self, value: float) -> int:
+        """Points of a value inside the valid range."""
+        found = self.scores[0]
+        for threshold, score in zip(self.thresholds, self.scores[1:]):
+            if value < threshold if self.direction == "below" else value > threshold:
+                found = score
+        return found
+
+    @property
+    def inverted(self) -> bool:
+        """Whether some worse value gets fewer points than a better one."""
+        edges = sorted(self.thresholds)
+        values = [edges[0] - 1, *((a + b) / 2 for a, b in zip(edges, edges[1:])), *edges, edges[-1] + 1]
+        points = [self.points(v) for v in sorted(values, reverse=self.name not in HIGHER_IS_WORSE)]
+        return any(b < a for a, b in zip(points, points[1:]))
+
 
 @dataclass(frozen=True)
 class ScoreSpec:
