@@ -1,13 +1,17 @@
 """Streams in several batches with a restart end where one batch load ends."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from vitalflow import schemas
 from vitalflow.plans import layers
 from vitalflow.sources.tables import read_source
+from vitalflow.streaming import alerts
 from vitalflow.streaming import ingest as stream_ingest
 from vitalflow.streaming import silver as stream_silver
 
+START = dt.datetime(2180, 1, 1)
 SOURCES = ("chartevents", "labevents", "inputevents", "outputevents")
 
 
@@ -65,3 +69,20 @@ def test_stream_hourly_late_rows_update(spark, small, scratch):
     want = {(r.subject_id, r.concept_id, r.time_window): (r.n_rows, round(r.mean_value, 6)) for r in expected.collect()}
     assert got == want
     assert schemas.column_names(stream_silver.HOURLY)[:4] == ["subject_id", "concept_id", "time_window", "n_rows"]
+
+
+def test_late_rows_correct_alerts(spark, scratch):
+    # Made-up readings: four high ones an hour apart, of which the third arrives late, then a low one between two of them.
+    def append(rows):
+        full = [(1, None, None, START + dt.timedelta(hours=h), c, "x", v, None, False, False, 1, "chartevents")
+                for h, rate in rows for c, v in ((3027598, rate), (3004249, 100.0))]
+        spark.createDataFrame(full, schemas.SILVER).coalesce(1).write.mode("append").parquet(f"{scratch}/silver")
+        found = alerts.run_shock_alerts(spark, f"{scratch}/silver", f"{scratch}/gold", f"{scratch}/p").collect()
+        return [((r.alert_start - START).total_seconds() / 3600, (r.alert_end - START).total_seconds() / 3600, r.n_readings, r.median_index)
+                for r in sorted(found, key=lambda r: r.alert_start)]
+
+    assert append([(0, 110.0), (1, 120.0), (4, 130.0)]) == []
+    assert append([(2.5, 150.0)]) == [(0, 4, 4, 1.25)]
+    assert append([(5, 140.0), (6, 140.0), (7, 140.0)]) == [(0, 7, 7, 1.4)]
+    assert append([(3, 90.0)]) == [(0, 2.5, 3, 1.2), (4, 7, 4, 1.4)]
+    assert append([(1, 60.0)]) == [(4, 7, 4, 1.4)]

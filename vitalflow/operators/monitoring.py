@@ -75,3 +75,26 @@ def kidney_injury_stages(creatinine: DataFrame) -> DataFrame:
     new = (F.col("stage") > 0) & ((before == 0) | long_ago)
     return rows.withColumn("new_injury", new).select(
         "subject_id", "charttime", "creatinine", F.col("_week").cast("double").alias("baseline"), "stage", "new_injury")
+
+
+#: A shock index above this is high; a run of so many high readings, at most so far apart, is an alert.
+HIGH_INDEX = 1.0
+ALERT_READINGS = 3
+ALERT_GAP_HOURS = 2
+
+
+def shock_alerts(readings: DataFrame) -> DataFrame:
+    """Longest runs of successive readings with a high shock index, from ``subject_id``, ``charttime`` and ``shock_index``.
+
+    A reading that is not high ends a run.  A run that has not ended is reported as
+    well, so an alert is known as soon as it has enough readings.
+    """
+    subject = Window.partitionBy("subject_id").orderBy("charttime")
+    high = F.coalesce(F.col("shock_index") > HIGH_INDEX, F.lit(False))
+    gap = epoch_micros(F.col("charttime")) - F.lag(epoch_micros(F.col("charttime"))).over(subject)
+    goes_on = F.coalesce(F.lag(high).over(subject) & (gap <= ALERT_GAP_HOURS * MICROS_PER_HOUR), F.lit(False))
+    rows = readings.withColumns({"_high": high, "_starts": (~goes_on).cast("int")})
+    runs = rows.withColumn("_run", F.sum("_starts").over(subject)).where("_high").groupBy("subject_id", "_run").agg(
+        F.min("charttime").alias("alert_start"), F.max("charttime").alias("alert_end"),
+        F.count(F.lit(1)).alias("n_readings"), F.median("shock_index").alias("median_index"))
+    return runs.where(F.col("n_readings") >= ALERT_READINGS).drop("_run")

@@ -658,6 +658,17 @@ def stream_hourly_vitals(spark: SparkSession, folder: str) -> DataFrame:
                                           f"{root}/_progress")
 
 
+def stream_shock_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts on subjects whose shock index stays above 1, kept up to date from the silver stream."""
+    from vitalflow.streaming import alerts
+
+    root = new_run_folder(spark, "stream_alerts")
+    bronze_path, silver_path = f"{root}/bronze/clinical_parameters", f"{root}/silver/standardized_parameters"
+    layers.refresh_bronze(spark, folder, bronze_path)
+    layers.refresh_silver(spark, bronze_path, folder, silver_path)
+    return alerts.run_shock_alerts(spark, silver_path, f"{root}/gold/shock_alerts", f"{root}/_progress")
+
+
 # --- raw CSV loads ----------------------------------------------------------------------
 
 CSV_TABLES = ("patients", "admissions", "chartevents", "labevents", "inputevents", "outputevents",

@@ -722,7 +722,22 @@ STREAM_SILVER_STANDARDIZE = SILVER_STANDARDIZE
 STREAM_HOURLY_VITALS = _with(**_BASE) + """SELECT subject_id, concept_id, date_trunc('hour', charttime) AS time_window,
   COUNT(*) AS n_rows, AVG(value) AS mean_value
 FROM silver GROUP BY subject_id, concept_id, date_trunc('hour', charttime)"""
+STREAM_SHOCK_ALERTS = _with(**_BASE) + f""", sides AS (
+SELECT subject_id, charttime, concept_id, AVG(value) AS v FROM silver
+WHERE NOT is_outlier AND concept_id IN ({presets.HEART_RATE_CONCEPT_ID}, {presets.SBP_CONCEPT_ID}) GROUP BY ALL
+), readings AS (
+SELECT h.subject_id, h.charttime, h.v / s.v AS i FROM sides h JOIN sides s ON h.subject_id = s.subject_id AND h.charttime = s.charttime
+WHERE h.concept_id = {presets.HEART_RATE_CONCEPT_ID} AND s.concept_id = {presets.SBP_CONCEPT_ID}
+), high AS (
+SELECT *, NOT COALESCE(LAG(i) OVER w > 1 AND charttime - LAG(charttime) OVER w <= INTERVAL 2 HOUR, FALSE) AS starts
+FROM readings WINDOW w AS (PARTITION BY subject_id ORDER BY charttime)
+), runs AS (
+SELECT *, COUNT(*) FILTER (WHERE starts) OVER (PARTITION BY subject_id ORDER BY charttime) AS run FROM high
+)
+SELECT subject_id, MIN(charttime) AS alert_start, MAX(charttime) AS alert_end, COUNT(*) AS n_readings, median(i) AS median_index
+FROM runs WHERE i > 1 GROUP BY subject_id, run HAVING COUNT(*) >= 3"""
 BY_QUERY.update({
+    "stream_shock_alerts": STREAM_SHOCK_ALERTS,
     "stream_silver_standardize": STREAM_SILVER_STANDARDIZE,
     "stream_hourly_vitals": STREAM_HOURLY_VITALS,
 })
