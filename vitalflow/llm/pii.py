@@ -16,6 +16,7 @@ as empty; positions are code points with the end exclusive.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -58,23 +59,73 @@ CANDIDATES = {
 #: Characters before a candidate that the third labeler reads, and passes of the two estimations.
 CONTEXT = 24
 PASSES = 60
+#: Matches that are worked on together, so that texts with very many take no longer for each.
+CHUNK = 128
+
+
+def _chunks(items: Column) -> Column:
+    """``items`` in arrays of ``CHUNK``; at least one, which may be empty."""
+
+    def cut(whole: Column) -> Column:
+        last = F.floor(F.greatest(F.size(whole) - 1, F.lit(0)) / CHUNK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(whole, k * CHUNK + 1, CHUNK))
+
+    # the array around the items has them computed once, not for every chunk
+    return F.flatten(F.transform(F.array(items), cut))
+
+
+def _scan(items: Column, state: Column, step: Callable[[Column, Column], Column],
+          result: Callable[[Column, Column], Column]) -> Column:
+    """``result(item, state)`` for each item in order; ``step(state, item)`` gives the whole number that is the next state.
+
+    Spark copies what an aggregate has collected at every item, so only the states
+    of one chunk are collected at a time, and one for each chunk.
+    """
+
+    def begun(part: Column, at: Column) -> Column:
+        return F.slice(F.aggregate(part, F.array(at), lambda done, x: F.concat(
+            done, F.array(step(F.element_at(done, -1), x)))), F.lit(1), F.size(part))
+
+    def run(chunks: Column) -> Column:
+        ends = F.aggregate(chunks, F.array(state), lambda done, part: F.concat(
+            done, F.array(F.aggregate(part, F.element_at(done, -1), step))))
+        return F.flatten(F.zip_with(chunks, F.slice(ends, F.lit(1), F.size(chunks)), lambda part, at: F.zip_with(
+            part, begun(part, at), result)))
+
+    return F.flatten(F.transform(F.array(_chunks(items)), run))
+
+
+def _beside(text: Column, spans: Column, result: Callable[[Column, Column, Column], Column]) -> Column:
+    """``result(piece, at, span)`` for each of the ordered ``spans``.
+
+    ``piece`` is the part of ``text`` around the span's chunk, from position ``at``
+    on; finding a position in it does not mean reading the whole text.
+    """
+
+    def near(part: Column) -> Column:
+        at = F.greatest(F.coalesce(F.get(part, F.lit(0))["from"], F.lit(0)) - CONTEXT, F.lit(0))
+        end = F.coalesce(F.get(part, F.size(part) - 1)["end"], F.lit(0)) + 1
+        return F.struct(part.alias("spans"), at.alias("at"), F.substring(text, at + 1, end - at).alias("piece"))
+
+    return F.flatten(F.transform(F.transform(_chunks(spans), near), lambda c: F.transform(
+        c["spans"], lambda x: result(c["piece"], c["at"], x))))
 
 
 def _positions(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as an array of ``start, end, value``."""
+    """Leftmost non-overlapping matches as an array of ``from, start, end, value``; ``from`` equals ``start``."""
     steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["gap"])
-        end = start + F.length(x["value"])
-        found = F.array(F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value")))
-        return F.when(x["value"].isNull(), done).otherwise(
-            F.struct(end.alias("at"), F.concat(done["found"], found).alias("found")))
+    def step(at: Column, x: Column) -> Column:
+        return at + F.length(x["gap"]) + F.coalesce(F.length(x["value"]), F.lit(0))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(steps, start, step, lambda done: done["found"])).otherwise(none)
+    def match(x: Column, at: Column) -> Column:
+        start = at + F.length(x["gap"])
+        return F.struct(start.alias("from"), start.alias("start"), (start + F.length(x["value"])).alias("end"), x["value"].alias("value"))
+
+    found = F.filter(_scan(steps, F.lit(0), step, match), lambda x: x["value"].isNotNull())
+    return F.when(text.rlike(pattern), found).otherwise(
+        F.array().cast("array<struct<from:int,start:int,end:int,value:string>>"))
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -106,15 +157,15 @@ def _base(text: Column) -> Column:
 def _voted(text: Column) -> Column:
     """All candidates with the labelers' votes and whether they stand free of other letters and digits."""
 
-    def votes(kind: str, x: Column) -> Column:
+    def votes(kind: str, piece: Column, at: Column, x: Column) -> Column:
         _, strict, gazetteer, cue = CANDIDATES[kind]
-        before = F.substring(text, F.greatest(x["start"] - CONTEXT, F.lit(0)) + 1, F.least(x["start"], F.lit(CONTEXT)))
-        after = F.substring(text, x["end"] + 1, F.lit(1))
+        before = F.substring(piece, F.greatest(x["start"] - CONTEXT, F.lit(0)) - at + 1, F.least(x["start"], F.lit(CONTEXT)))
+        after = F.substring(piece, x["end"] - at + 1, F.lit(1))
         return _span(kind, x, x["value"].rlike(strict).alias("shape"), x["value"].rlike(gazetteer).alias("known"),
                      before.rlike(cue).alias("cue"), (~after.rlike("[0-9A-Za-z]")).alias("free"))
 
     def found(kind: str) -> Column:
-        return F.transform(_positions(text, CANDIDATES[kind][0]), lambda x: votes(kind, x))
+        return _beside(text, _positions(text, CANDIDATES[kind][0]), lambda piece, at, x: votes(kind, piece, at, x))
 
     return F.concat(*map(found, CANDIDATES))
 
@@ -178,9 +229,21 @@ def _accepted(candidates: Column, base: Column, weights: dict[str, list[float]])
             for name, weight in zip((*VOTES, "free"), rest):
                 value = value + F.when(x[name], weight).otherwise(0.0)
             total = F.when(x["kind"] == kind, value).otherwise(total)
-        return (total > 0) & ~F.exists(base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
+        return total > 0
+
+    def marked(spans: Column, new: bool) -> Column:
+        return F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["rank"].alias("rank"), x["end"].alias("end"),
+                                                     x["kind"].alias("kind"), F.lit(new).alias("new")))
 
-    return F.transform(F.filter(candidates, real), lambda x: F.struct(x["start"], x["rank"], x["end"], x["kind"]))
+    # a candidate is free if no earlier span ends after its start, and no later one starts before its end
+    spans = F.array_sort(F.concat(marked(base, False), marked(F.filter(candidates, real), True)))
+    free = _scan(spans, F.lit(0), lambda end, x: F.when(x["new"], end).otherwise(F.greatest(end, x["end"])),
+                 lambda x, end: F.when(~x["new"] | (x["start"] >= end), x))
+    free = F.reverse(F.filter(free, lambda x: x.isNotNull()))
+    free = _scan(free, F.lit(2**31 - 1), lambda start, x: F.when(x["new"], start).otherwise(x["start"]),
+                 lambda x, start: F.when(x["new"] & (x["end"] <= start), x))
+    free = F.filter(free, lambda x: x.isNotNull())
+    return F.transform(free, lambda x: F.struct(x["start"], x["rank"], x["end"], x["kind"]))
 
 
 def find(docs: DataFrame, weights: dict[str, list[float]], text_col: str = "text") -> DataFrame:
@@ -219,18 +282,18 @@ def redact(docs: DataFrame, text_col: str = "text", length_col: str | None = Non
     """
     found = find(docs, train(docs, text_col), text_col)
     text = F.col("row")[text_col]
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(done: Column, s: Column) -> Column:
-        clean = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        parts = F.concat(done["parts"], F.array(clean, F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= done["at"], parts).otherwise(done["parts"]).alias("parts"))
-
-    def joined(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-
-    scrubbed = F.when(F.size("spans") == 0, text).otherwise(F.aggregate("spans", start, step, joined))
+    def follows(s: Column, at: Column) -> Column:
+        """The span with the end of those before it; null if they overlap."""
+        return F.when(s["start"] >= at, F.struct(at.alias("from"), s["start"].alias("start"), s["end"].alias("end"),
+                                                 s["kind"].alias("kind")))
+
+    def part(piece: Column, at: Column, s: Column) -> Column:
+        clean = F.substring(piece, s["from"] - at + 1, s["start"] - s["from"])
+        return F.concat(clean, F.lit("["), F.upper(s["kind"]), F.lit("]"))
+
+    apart = F.filter(_scan(F.col("spans"), F.lit(0), lambda at, s: F.greatest(at, s["end"]), follows), lambda s: s.isNotNull())
+    rest = F.substring(text, F.array_max(F.transform("spans", lambda s: s["end"])) + 1, F.length(text))
+    scrubbed = F.when(F.size("spans") == 0, text).otherwise(F.concat(F.array_join(_beside(text, apart, part), ""), rest))
     out = found.select("row", scrubbed.alias("scrubbed"))
     new = {text_col: F.col("scrubbed")}
     if length_col in docs.columns:
