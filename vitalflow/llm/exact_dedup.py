@@ -1,12 +1,14 @@
 """Exact deduplication of whole texts by Grace hashing.
 
 Copies inside one Arrow batch are folded first, so a text that fills a third
-of the corpus leaves each batch as a single row.  The folded rows are dealt to
-buckets by a hash of their content, and each bucket goes through an
-open-addressing table that compares complete texts.  A bucket that outgrows
-its memory budget passes the texts that found no room on to the next round,
-where another hash deals them to new buckets, until every text has had its
-place.  Every round is a table in the shared folder.
+of the corpus leaves each batch as a single row.  The folded rows are dealt by a
+hash of their content to as many buckets as the text needs.  Several buckets
+share a partition, where Spark's sort brings them in order and spills what does
+not fit in memory.  Each bucket goes through an open-addressing table that compares
+complete texts.  A bucket that still outgrows its memory budget passes the texts
+that found no room on to another round with another hash, until every text has
+had its place.  Every round is a table in the shared folder, and their number
+does not grow with the data.
 
 Texts are equal when they are identical after each run of white space
 (space and the control characters 9 to 13) is replaced by one space; a missing
@@ -18,7 +20,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
+from math import ceil
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -30,6 +33,8 @@ from vitalflow.llm.tables import stored, union_all
 
 #: Bytes of distinct text one bucket holds in memory.
 BUCKET_BYTES = 64 << 20
+#: Buckets for each partition at least.
+BUCKETS = 16
 
 VERDICTS = "chunk long, keeper long, size long, sha256 binary, waiting boolean"
 
@@ -102,39 +107,61 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [pa.array([next(number) for _ in groups], pa.int64()), batch["digest"].take(first),
              pa.array([[ids[row] for row in rows] for rows in groups], pa.list_(batch["id"].type)),
-             batch["row"].take(first)],
-            names=["chunk", "digest", "ids", "row"])
+             pa.array(map(len, table.texts), pa.int64()), batch["row"].take(first)],
+            names=["chunk", "digest", "ids", "length", "row"])
+
+
+class Bucket:
+    """The groups of equal texts of one bucket, and the chunks that found no room."""
+
+    def __init__(self, number: int) -> None:
+        self.number = number
+        self.table = ContentTable()
+        self.groups: list[list] = []
+        self.waiting: list[int] = []
+
+    def put(self, budget: int, chunk: int, digest: int, first, n: int, text: bytes) -> None:
+        """Add a chunk to the group of its text, unless a new text exceeds ``budget``; the first always has room."""
+        at, slot = self.table.find(digest, text)
+        if at >= 0:
+            group = self.groups[at]
+            group[0] = min(group[0], (_last_if_none(first), chunk))
+            group[1] += n
+            group[2].append(chunk)
+        elif self.groups and self.table.held + len(text) > budget:
+            self.waiting.append(chunk)
+        else:
+            self.table.add(digest, text, slot)
+            self.groups.append([(_last_if_none(first), chunk), n, [chunk]])
+
+    def verdicts(self) -> Iterator[tuple]:
+        """One row per chunk."""
+        for ((_, keeper), size, chunks), text in zip(self.groups, self.table.texts):
+            digest = hashlib.sha256(text).digest()
+            yield from ((chunk, keeper, size, digest, False) for chunk in chunks)
+        yield from ((chunk, None, None, None, True) for chunk in self.waiting)
 
 
 def _settle(budget: int):
-    """A function that gives one bucket's verdicts."""
+    """A function that gives the verdicts of buckets, which arrive one after the other."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, groups, waiting = ContentTable(), [], []
+    def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        bucket = Bucket(0)
         for batch in batches:
-            columns = [batch[name].to_pylist() for name in ("chunk", "digest", "first", "n")]
-            for chunk, digest, first, n, text in zip(*columns, batch["text"].cast(pa.binary()).to_pylist()):
-                at, slot = table.find(digest, text)
-                if at < 0:
-                    if groups and table.held + len(text) > budget:
-                        waiting.append(chunk)
-                        continue
-                    table.add(digest, text, slot)
-                    groups.append([(_last_if_none(first), chunk), n, [chunk]])
-                else:
-                    group = groups[at]
-                    group[0] = min(group[0], (_last_if_none(first), chunk))
-                    group[1] += n
-                    group[2].append(chunk)
-        rows = [(chunk, keeper, size, digest, False)
-                for (((_, keeper), size, chunks), digest) in zip(groups, (hashlib.sha256(t).digest() for t in table.texts))
-                for chunk in chunks]
-        rows += [(chunk, None, None, None, True) for chunk in waiting]
+            columns = [batch[name].to_pylist() for name in ("bucket", "chunk", "digest", "first", "n")]
+            for number, *row, text in zip(*columns, batch["text"].cast(pa.binary()).to_pylist()):
+                if number != bucket.number:
+                    yield from bucket.verdicts()
+                    bucket = Bucket(number)
+                bucket.put(budget, *row, text)
+        yield from bucket.verdicts()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.bool_()]
-        for start in range(0, len(rows), 10_000):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows[start:start + 10_000]), types)],
-                names=["chunk", "keeper", "size", "sha256", "waiting"])
+        rows = settled(batches)
+        while some := list(islice(rows, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), types)],
+                                             names=["chunk", "keeper", "size", "sha256", "waiting"])
 
     return run
 
@@ -142,22 +169,27 @@ def _settle(budget: int):
 def group_copies(df: DataFrame, id_col: str, text_col: str, bucket_bytes: int = BUCKET_BYTES) -> tuple[DataFrame, DataFrame]:
     """``(chunks, verdicts)``: folded rows with their ids, and for each the chunk whose row stays.
 
-    ``chunks`` has ``chunk``, ``ids`` (smallest first) and ``row``, the complete
-    input row of the smallest id.  ``verdicts`` has ``chunk``, ``keeper``,
+    ``chunks`` has ``chunk``, ``ids`` (smallest first), ``length`` of the text in
+    bytes and ``row``, the complete input row of the smallest id.  ``verdicts`` has ``chunk``, ``keeper``,
     ``size`` of the whole group and ``sha256`` of the normalised text.
     """
     text = normalised(F.col(text_col))
     keyed = df.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("digest"),
                       F.struct("*").alias("row"))
     schema = T.StructType([T.StructField("chunk", T.LongType()), T.StructField("digest", T.LongType()),
-                           T.StructField("ids", T.ArrayType(keyed.schema["id"].dataType)), keyed.schema["row"]])
+                           T.StructField("ids", T.ArrayType(keyed.schema["id"].dataType)),
+                           T.StructField("length", T.LongType()), keyed.schema["row"]])
     chunks = stored(keyed.mapInArrow(_fold, schema), "copies")
     left = chunks.select("chunk", "digest", F.col("ids")[0].alias("first"), F.size("ids").cast("long").alias("n"),
                          F.col("row").getField(text_col).alias("raw"))
+    # twice as many as the text fills, as hashes do not deal evenly, and enough to keep all partitions busy
+    buckets = max(ceil(2 * (chunks.agg(F.sum("length")).first()[0] or 0) / bucket_bytes),
+                  BUCKETS * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     done = []
     for depth in count():
-        dealt = left.repartition(F.xxhash64(F.lit(depth), "digest"))
-        found = stored(dealt.select("chunk", "digest", "first", "n", normalised(F.col("raw")).alias("text"))
+        number = F.pmod(F.xxhash64(F.lit(depth), "digest"), F.lit(buckets))
+        dealt = left.withColumn("bucket", number).repartition("bucket").sortWithinPartitions("bucket")
+        found = stored(dealt.select("bucket", "chunk", "digest", "first", "n", normalised(F.col("raw")).alias("text"))
                        .mapInArrow(_settle(bucket_bytes), VERDICTS), "buckets")
         done.append(found.where("not waiting").drop("waiting"))
         waiting = found.where("waiting").select("chunk")
