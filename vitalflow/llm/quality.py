@@ -1,23 +1,33 @@
 """Text quality by perplexity under a language model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of order three over the
-bytes of the text, so it knows every script and has at most 256^3 entries
-however large the corpus is.  Spark counts the trigrams of all trusted documents
-and derives probabilities by joining the counts with those of their contexts,
-sharded by context.  The finished table is small enough by construction to be
-sent to every worker, where the trigrams of a document are joined with it by
-position.  A document is kept while its perplexity lies inside the quantiles
-that trusted documents of its language have.
+The model is an interpolated modified Kneser-Ney model of word pairs.  Spark
+counts the words and the pairs of all trusted documents, and the pairs it knows
+grow with that text.  Words are runs of letters and digits in lower case, runs
+of other signs, and single characters of scripts without spaces.
+
+A word that occurs once, or makes up less than one in ``WORDS`` of the trusted words, counts as
+rare: all rare words share one place in the model, and its probability is
+divided among them.  So everything kept by word has a size bound at any size of
+the corpus and is sent to every worker.  The probability of a pair is that of its second
+word alone, times the weight of its first word, times a bonus if the pair was
+seen.  Counts of pairs that make up at least one in ``PAIRS`` go to every
+worker too, which also keeps frequent keys out of the join; all others are joined with the
+pairs of the documents by Spark.
+
+A trusted document would look better than it is to a model that has counted it,
+so its own pairs are taken off the counts before it is rated.  A document is kept
+while its perplexity lies inside the quantiles that trusted documents of its language have.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,103 +39,202 @@ QUANTILES = (0.001, 0.995)
 ACCURACY = 10_000
 #: Tasks over which the documents of one language are dealt when they meet its limits.
 PARTS = 256
-#: Every text is read between these bytes.
-BEFORE, AFTER = b"\n\n", b"\n"
+#: Bits of a word number; number 0 is the border of a text, 1 any rare word.
+BITS = 20
+BORDER, RARE, FIRST = 0, 1, 2
+LOW = (1 << BITS) - 1
+#: Words and pairs with at least this share of all, one in so many, are sent to every worker.
+WORDS = 2**BITS - FIRST
+PAIRS = 2**20
+#: Up to so many trusted ids are sent to the texts; beyond, both are shuffled.
+SENT_IDS = 4_000_000
+#: Texts that a task splits into words at once.
+SLICE = 1000
+#: Signs between words, and characters that are words of their own.
+MARKS = r"[^\p{L}\p{M}\p{N}\s]+|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
+
+
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the different words, the place of every word among them, and how many words each text has."""
+    spaced = pc.utf8_trim_whitespace(pc.replace_substring_regex(pc.utf8_lower(texts), MARKS, r" \0 "))
+    full = pc.not_equal(spaced, "")
+    lists = pc.utf8_split_whitespace(spaced.filter(full))
+    sizes = np.zeros(len(texts), np.int64)
+    sizes[full.to_numpy(zero_copy_only=False)] = pc.list_value_length(lists).to_numpy()
+    words = lists.flatten().dictionary_encode()
+    plain = words.dictionary.cast(pa.binary()).to_pylist()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, plain), np.uint64, len(plain))
+    return hashes.view(np.int64), words.indices.to_numpy(), sizes
+
+
+def split_pairs(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of neighbouring words, borders included, and how many pairs each text has."""
+    hashes, at, sizes = split_words(texts)
+    numbers = find(vocabulary, hashes) + FIRST
+    numbers[numbers < FIRST] = RARE
+    line = np.full(sizes.sum() + len(sizes) + 1, BORDER, np.int64)
+    inside = np.ones(len(line), bool)
+    inside[np.append(0, np.cumsum(sizes + 1))] = False
+    line[inside] = numbers[at]
+    return line[:-1] << BITS | line[1:], sizes + 1
+
+
+def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted item in an ordered array, or -1."""
+    if not len(ordered):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
+    return np.where(ordered[at] == wanted, at, -1)
+
+
+def discounts(seen: dict[int, int]) -> list[float]:
+    """What to take off counts of one, two, and three or more, from how many items have counts of one to four."""
+    one, two, three, four = (seen.get(k, 0) or 1 for k in (1, 2, 3, 4))
+    y = one / (one + 2 * two)
+    return [min(max(k - (k + 1) * y * after / at, 0.1), k - 0.1) for k, at, after in
+            ((1, one, two), (2, two, three), (3, three, four))]
 
 
 @dataclass
 class Model:
-    """Seen trigrams with their own share, context weights, and probabilities of the lower order."""
+    """What every worker knows: words by hash, and by word number the shares that the lower order is made of."""
 
-    trigrams: np.ndarray
-    shares: np.ndarray
-    weights: np.ndarray
-    lower: np.ndarray
+    vocabulary: np.ndarray
+    #: How many different rare words there are.
+    rare: int
+    cut: list[float]
+    #: Occurrences of a word before another, the weight of the lower order after it, and the word's own probability.
+    total: np.ndarray
+    weight: np.ndarray
+    alone: np.ndarray
+    #: Frequent pairs in order, and how often each was seen.
+    frequent: np.ndarray
+    seen: np.ndarray
 
-    @cached_property
-    def surprise(self) -> np.ndarray:
-        """Minus the logarithm of the probability of every trigram."""
-        table = (self.weights.reshape(256, 256, 1) * self.lower.reshape(1, 256, 256)).astype(np.float32).reshape(-1)
-        table[self.trigrams] += self.shares
-        return -np.log(table)
+    def gain(self, pair: np.ndarray) -> np.ndarray:
+        """How much likelier each discounted sighting makes the pairs, compared with unseen ones."""
+        first, second = pair >> BITS, pair & LOW
+        return 1 / (self.total[first] * self.weight[first] * self.alone[second])
 
-    def perplexity(self, text: bytes) -> float:
-        """Perplexity of ``text`` for each byte, its end included."""
-        return float(np.exp(self.surprise[trigrams(text)].mean(dtype=np.float64)))
+    def bonus(self, pair: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Logarithm of how much likelier the pairs are, seen ``n`` times, than unseen ones."""
+        return np.log1p((n - np.take([0, *self.cut], np.minimum(n, 3))) * self.gain(pair))
 
+    def unseen(self, pair: np.ndarray) -> np.ndarray:
+        """Logarithm of the probability of the pairs if none was seen, rare words told apart."""
+        first, second = pair >> BITS, pair & LOW
+        return np.log(self.weight[first] * self.alone[second]) - np.where(second == RARE, np.log(self.rare), 0)
 
-def trigrams(text: bytes) -> np.ndarray:
-    """Numbers of the trigrams of ``text``, in order."""
-    b = np.frombuffer(BEFORE + text + AFTER, np.uint8).astype(np.int32)
-    return b[:-2] << 16 | b[1:-1] << 8 | b[2:]
 
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Trigram counts of one partition."""
-    total = np.zeros(1 << 24, np.int32)
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for text in batch["text"].cast(pa.binary()).to_pylist():
-            found, n = np.unique(trigrams(text), return_counts=True)
-            total[found] += n.astype(np.int32)
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen], pa.int64())], names=["gram", "n"])
+        for start in range(0, len(batch), SLICE):
+            yield batch.slice(start, SLICE)
+
+
+def _count(split):
+    """A function that counts what ``split`` finds in texts, slice by slice."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, split(batch["text"]))), names=["item", "n"])
+
+    return run
 
 
-def _discounted(counts: DataFrame) -> DataFrame:
-    """``(gram, n)`` with ``share``, the discounted probability in its context, and ``weight`` for the lower order.
+def _counts(texts: DataFrame, split, name: str) -> DataFrame:
+    """``(item, n)``: how often everything that ``split`` finds occurs in all texts."""
+    return stored(texts.mapInArrow(_count(split), "item long, n long").groupBy("item").agg(F.sum("n").alias("n")), name)
 
-    The context of a gram is all but its last byte.  The three discounts follow
-    from how many grams occur once, twice, three and four times.
+
+def _word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes, at, _ = split_words(texts)
+    return hashes, np.bincount(at, minlength=len(hashes))
+
+
+def train(texts: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
+    """The model of all ``texts``, and ``(pair, seen, gain)`` of the pairs that it does not hold itself.
+
+    Missing texts are left out.  Without any text, every word is a rare one.
+    """
+    spark = texts.sparkSession
+    texts = texts.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
+    words = _counts(texts, _word_counts, "words")
+    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("types")).first()
+    vocabulary = np.sort(words.where((F.col("n") > 1) & (F.col("n") * WORDS >= size.n)).select("item").toPandas()["item"].to_numpy(np.int64))
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    def pair_counts(found: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(split_pairs(found, shared.value)[0], return_counts=True)
+
+    pairs = _counts(texts, pair_counts, "word_pairs").withColumnRenamed("item", "pair")
+    cut = discounts({r.n: r["count"] for r in pairs.where("n <= 4").groupBy("n").count().collect()})
+    off = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
+    before = pairs.groupBy(F.shiftright("pair", BITS).alias("word")).agg(F.sum("n").alias("n"), F.sum(off).alias("off")).toPandas()
+    after = pairs.groupBy(F.col("pair").bitwiseAND(LOW).alias("word")).agg(F.count(F.lit(1)).alias("n")).toPandas()
+
+    places = len(vocabulary) + FIRST
+    total, weight = np.ones(places), np.ones(places)
+    total[before["word"]], weight[before["word"]] = before["n"], before["off"] / before["n"]
+    # a word alone is as likely as the number of different words before it suggests
+    kinds = np.zeros(places, np.int64)
+    kinds[after["word"]] = after["n"]
+    lower = np.take([0, *discounts(dict(enumerate(np.bincount(kinds, minlength=5)[:5].tolist())))], np.minimum(kinds, 3))
+    alone = (kinds - lower + lower.sum() / places) / kinds.sum() if kinds.any() else np.full(places, 1 / places)
+    model = Model(vocabulary, max(size.types - len(vocabulary), 1), cut, total, weight, alone, *np.zeros((2, 0), np.int64))
+
+    held = spark.sparkContext.broadcast(model)
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = held.value.gain(batch["pair"].to_numpy())
+            yield pa.RecordBatch.from_arrays([batch["pair"], batch["n"], pa.array(found, pa.float32())], names=["pair", "seen", "gain"])
+
+    often = F.col("n") * PAIRS >= int(before["n"].sum())
+    frequent = pairs.where(often).toPandas().sort_values("pair")
+    model = replace(model, frequent=frequent["pair"].to_numpy(np.int64), seen=frequent["n"].to_numpy(np.int64))
+    return model, pairs.where(~often).select("pair", "n").mapInArrow(gains, "pair long, seen long, gain float")
+
+
+def perplexities(df: DataFrame, model: Model, pairs: DataFrame, text_col: str = "text", counted_col: str = "counted") -> DataFrame:
+    """``df`` without its text, with ``perplexity`` for each word, the end included; a missing text counts as empty.
+
+    ``pairs`` are those that ``train`` gives beside the model, and ``counted_col`` says whether the model was trained on a row.
     """
-    seen = {r.n: r["count"] for r in counts.where("n <= 4").groupBy("n").count().collect()}
-    one, two, three, four = (seen.get(k, 0) or 1 for k in (1, 2, 3, 4))
-    y = one / (one + 2 * two)
-    cut = [min(max(k - (k + 1) * y * after / at, 0.1), k - 0.1) for k, at, after in
-           ((1, one, two), (2, two, three), (3, three, four))]
-    discount = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
-    context = F.shiftright("gram", 8)
-    sums = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.sum(discount).alias("left"))
-    return counts.withColumn("context", context).join(sums, "context").select(
-        "context", "gram", ((F.col("n") - discount) / F.col("total")).alias("share"),
-        (F.col("left") / F.col("total")).alias("weight"))
-
-
-def train(texts: DataFrame, text_col: str = "text") -> Model:
-    """The model of all ``texts``; missing texts are left out, and without any every byte is equally likely."""
-    counts = texts.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text")).mapInArrow(_count, "gram int, n long")
-    three = stored(counts.groupBy("gram").agg(F.sum("n").alias("n")), "trigrams")
-    # lower orders count the different bytes before a gram instead of its occurrences
-    two = three.groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-    one = two.groupBy(F.col("gram").bitwiseAND(0xFF).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-
-    lower = np.full(1, 1 / 256)
-    for order, grams in ((1, one), (2, two)):
-        found = _discounted(grams).toPandas()
-        weights = np.ones(256 ** (order - 1))
-        weights[found["context"]] = found["weight"]
-        lower = (weights[:, None] * lower.reshape(-1, 256 if order > 1 else 1)).reshape(256 ** (order - 1), -1)
-        lower = np.broadcast_to(lower, (256 ** (order - 1), 256)).reshape(-1).copy()
-        lower[found["gram"]] += found["share"]
-    found = _discounted(three).toPandas()
-    weights = np.ones(1 << 16, np.float32)
-    weights[found["context"]] = found["weight"]
-    return Model(found["gram"].to_numpy(), found["share"].to_numpy(np.float32), weights, lower.astype(np.float32))
-
-
-def perplexities(df: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """``df`` without its text, with ``perplexity``; a missing text counts as empty."""
     shared = df.sparkSession.sparkContext.broadcast(model)
-    rest = df.select(F.struct(*[c for c in df.columns if c != text_col]).alias("row"),
-                     F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rest = df.select(F.monotonically_increasing_id().alias("number"), F.struct(*[c for c in df.columns if c != text_col]).alias("row"),
+                     F.col(counted_col).alias("counted"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for batch in batches:
-            found = [known.perplexity(text) for text in batch["text"].cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(found, pa.float64())], names=["row", "perplexity"])
+        for batch in _slices(batches):
+            found, sizes = split_pairs(batch["text"], known.vocabulary)
+            # each pair once per document, in the order of the documents
+            found, times = np.unique(np.repeat(np.arange(len(sizes)), sizes) << 2 * BITS | found, return_counts=True)
+            doc, found = found >> 2 * BITS, found & (1 << 2 * BITS) - 1
+            own = np.where(batch["counted"].to_numpy(zero_copy_only=False)[doc], times, 0)
+            at, logs = find(known.frequent, found), known.unseen(found)
+            held = np.flatnonzero(at >= 0)
+            logs[held] += known.bonus(found[held], np.maximum(known.seen[at[held]] - own[held], 0))
+            left = at < 0
+            ends = np.append(0, np.cumsum(np.bincount(doc[left], minlength=len(sizes))))
+            items = pa.StructArray.from_arrays([pa.array(found[left]), pa.array(times[left])], names=["pair", "times"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["number"], batch["row"], batch["counted"], pa.array(np.bincount(doc, logs * times, len(sizes))), pa.array(sizes),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), items)], names=["number", "row", "counted", "logs", "n", "pairs"])
 
     kind = rest.schema["row"].dataType.simpleString()
-    return rest.mapInArrow(run, f"row {kind}, perplexity double").select("row.*", "perplexity")
+    found = rest.mapInArrow(run, f"number long, row {kind}, counted boolean, logs double, n long, pairs array<struct<pair:long,times:long>>")
+    # a document without open pairs gets a key of its own, so such documents do not meet in one task
+    alone = F.array(F.struct((-1 - F.col("number")).alias("pair"), F.lit(0).cast("long").alias("times")))
+    doc = ["number", "row", "counted", "logs", "n"]
+    each = found.select(*doc, F.inline(F.when(F.size("pairs") > 0, F.col("pairs")).otherwise(alone)))
+    seen = F.greatest(F.col("seen") - F.when(F.col("counted"), F.col("times")).otherwise(0), F.lit(0))
+    off = F.element_at(F.array(*map(F.lit, [0.0, *model.cut])), F.least(seen, F.lit(3)).cast("int") + 1)
+    bonus = F.col("times") * F.log1p((seen - off) * F.col("gain"))
+    summed = each.join(pairs, "pair", "left").groupBy(*doc).agg(F.sum(bonus).alias("bonus"))
+    logs = F.col("logs") + F.coalesce("bonus", F.lit(0.0))
+    return summed.select("row.*", F.exp(-logs / F.col("n")).alias("perplexity"))
 
 
 def rate(df: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -133,17 +242,20 @@ def rate(df: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: st
     """One row per document: its id, language, ``perplexity``, the limits of its language and ``kept``.
 
     ``trusted`` holds the ids of the documents that the model and the limits are
-    learned from.  It meets the texts once, to pick those to learn from; scored
-    documents meet it without their text.  A language without trusted documents, or a missing one, has the limits
-    of all trusted documents together; without any, everything is kept.
+    learned from.  A language without trusted documents, or a missing one, has the limits
+    of all trusted documents together; without any, everything is kept.  Repeated rows
+    are rated each, an empty text like any other, and an empty table gives none.
     """
     docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    trusted = trusted.select(F.col(id_col).alias("id")).distinct().withColumn("trusted", F.lit(True))
-    model = train(docs.select("id", "text").join(trusted, "id", "left_semi"))
-    rated = stored(perplexities(docs, model).join(trusted, "id", "left"), "perplexities")
+    trusted = stored(trusted.select(F.col(id_col).alias("id"), F.lit(True).alias("counted")).distinct(), "trusted_ids")
+    few = trusted.count() <= SENT_IDS
+    docs = docs.join(F.broadcast(trusted) if few else trusted, "id", "left").withColumn("counted", F.coalesce("counted", F.lit(False)))
+    if not few:
+        docs = stored(docs, "marked_documents")
+    rated = stored(perplexities(docs, *train(docs.where("counted"))), "perplexities")
     limits = F.percentile_approx("perplexity", F.array(*map(F.lit, quantiles)), ACCURACY).alias("limits")
-    by_lang = rated.where("trusted and lang is not null").groupBy("lang").agg(limits)
-    common = rated.where("trusted").agg(limits).first().limits or [0.0, float("inf")]
+    by_lang = rated.where("counted and lang is not null").groupBy("lang").agg(limits)
+    common = rated.where("counted").agg(limits).first().limits or [0.0, float("inf")]
     low, high = (F.coalesce(F.col("limits")[k], F.lit(float(common[k]))) for k in (0, 1))
     # most documents may share one language, so each language is dealt over several tasks
     by_lang = by_lang.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
