@@ -2,12 +2,12 @@
 
 The model is an interpolated modified Kneser-Ney model of word pairs.  Spark
 counts the words and the pairs of all trusted documents, and the pairs it knows
-grow with that text.  Words are runs of letters and digits in lower case, runs
-of other signs, and single characters of scripts without spaces.
+grow with that text.  Words are runs of letters and digits, runs of other signs,
+and single characters of scripts without spaces.  Capitals count, as they show where sentences begin.
 
 A word that occurs once, or makes up less than one in ``WORDS`` of the trusted words, counts as
-rare: all rare words share one place in the model, and its probability is
-divided among them.  So everything kept by word has a size bound at any size of
+rare: rare words share one place in the model, those with a capital another, and the
+probability of a place is divided among its words.  So everything kept by word has a size bound at any size of
 the corpus and is sent to every worker.  The probability of a pair is that of its second
 word alone, times the weight of its first word, times a bonus if the pair was
 seen.  Counts of pairs that make up at least one in ``PAIRS`` go to every
@@ -39,9 +39,9 @@ QUANTILES = (0.001, 0.995)
 ACCURACY = 10_000
 #: Tasks over which the documents of one language are dealt when they meet its limits.
 PARTS = 256
-#: Bits of a word number; number 0 is the border of a text, 1 any rare word.
+#: Bits of a word number; number 0 is the border of a text, 1 any rare word, 2 any with a capital.
 BITS = 20
-BORDER, RARE, FIRST = 0, 1, 2
+BORDER, RARE, FIRST = 0, 1, 3
 LOW = (1 << BITS) - 1
 #: Words and pairs with at least this share of all, one in so many, are sent to every worker.
 WORDS = 2**BITS - FIRST
@@ -55,8 +55,11 @@ MARKS = r"[^\p{L}\p{M}\p{N}\s]+|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the different words, the place of every word among them, and how many words each text has."""
-    spaced = pc.utf8_trim_whitespace(pc.replace_substring_regex(pc.utf8_lower(texts), MARKS, r" \0 "))
+    """Hashes of the different words, the place of every word among them, and how many words each text has.
+
+    The last bit of a hash says whether the word begins with a capital.
+    """
+    spaced = pc.utf8_trim_whitespace(pc.replace_substring_regex(texts, MARKS, r" \0 "))
     full = pc.not_equal(spaced, "")
     lists = pc.utf8_split_whitespace(spaced.filter(full))
     sizes = np.zeros(len(texts), np.int64)
@@ -64,14 +67,15 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = lists.flatten().dictionary_encode()
     plain = words.dictionary.cast(pa.binary()).to_pylist()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, plain), np.uint64, len(plain))
-    return hashes.view(np.int64), words.indices.to_numpy(), sizes
+    capital = pc.utf8_is_upper(pc.utf8_slice_codeunits(words.dictionary, 0, 1)).to_numpy(zero_copy_only=False)
+    return hashes.view(np.int64) & ~1 | capital, words.indices.to_numpy(), sizes
 
 
 def split_pairs(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every pair of neighbouring words, borders included, and how many pairs each text has."""
     hashes, at, sizes = split_words(texts)
-    numbers = find(vocabulary, hashes) + FIRST
-    numbers[numbers < FIRST] = RARE
+    known = find(vocabulary, hashes)
+    numbers = np.where(known < 0, RARE + (hashes & 1), known + FIRST)
     line = np.full(sizes.sum() + len(sizes) + 1, BORDER, np.int64)
     inside = np.ones(len(line), bool)
     inside[np.append(0, np.cumsum(sizes + 1))] = False
@@ -100,8 +104,8 @@ class Model:
     """What every worker knows: words by hash, and by word number the shares that the lower order is made of."""
 
     vocabulary: np.ndarray
-    #: How many different rare words there are.
-    rare: int
+    #: How many different rare words there are without a capital, and with one.
+    rare: tuple[int, int]
     cut: list[float]
     #: Occurrences of a word before another, the weight of the lower order after it, and the word's own probability.
     total: np.ndarray
@@ -123,7 +127,7 @@ class Model:
     def unseen(self, pair: np.ndarray) -> np.ndarray:
         """Logarithm of the probability of the pairs if none was seen, rare words told apart."""
         first, second = pair >> BITS, pair & LOW
-        return np.log(self.weight[first] * self.alone[second]) - np.where(second == RARE, np.log(self.rare), 0)
+        return np.log(self.weight[first] * self.alone[second] / np.take([1, *self.rare, 1], np.minimum(second, FIRST)))
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +164,8 @@ def train(texts: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
     spark = texts.sparkSession
     texts = texts.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
     words = _counts(texts, _word_counts, "words")
-    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("types")).first()
+    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("types"),
+                     F.count_if(F.col("item").bitwiseAND(1) == 1).alias("capitals")).first()
     vocabulary = np.sort(words.where((F.col("n") > 1) & (F.col("n") * WORDS >= size.n)).select("item").toPandas()["item"].to_numpy(np.int64))
     shared = spark.sparkContext.broadcast(vocabulary)
 
@@ -181,7 +186,9 @@ def train(texts: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
     kinds[after["word"]] = after["n"]
     lower = np.take([0, *discounts(dict(enumerate(np.bincount(kinds, minlength=5)[:5].tolist())))], np.minimum(kinds, 3))
     alone = (kinds - lower + lower.sum() / places) / kinds.sum() if kinds.any() else np.full(places, 1 / places)
-    model = Model(vocabulary, max(size.types - len(vocabulary), 1), cut, total, weight, alone, *np.zeros((2, 0), np.int64))
+    capitals = int((vocabulary & 1).sum())
+    plain = size.types - size.capitals - (len(vocabulary) - capitals)
+    model = Model(vocabulary, (max(plain, 1), max(size.capitals - capitals, 1)), cut, total, weight, alone, *np.zeros((2, 0), np.int64))
 
     held = spark.sparkContext.broadcast(model)
 
