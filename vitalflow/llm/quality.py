@@ -6,8 +6,8 @@ grow with that text.  Words are runs of letters and digits, runs of other signs,
 and single characters of scripts without spaces.  Capitals count, as they show where sentences begin.
 
 A word that occurs once, or makes up less than one in ``WORDS`` of the trusted words, counts as
-rare: rare words share one place in the model, those with a capital another, and the
-probability of a place is divided among its words.  So everything kept by word has a size bound at any size of
+rare: rare words share one place in the model, those with a capital another, runs of signs
+a third, and the probability of a place is divided among its words.  So everything kept by word has a size bound at any size of
 the corpus and is sent to every worker.  The probability of a pair is that of its second
 word alone, times the weight of its first word, times a bonus if the pair was
 seen.  Counts of pairs that make up at least one in ``PAIRS`` go to every
@@ -39,9 +39,11 @@ QUANTILES = (0.001, 0.995)
 ACCURACY = 10_000
 #: Tasks over which the documents of one language are dealt when they meet its limits.
 PARTS = 256
-#: Bits of a word number; number 0 is the border of a text, 1 any rare word, 2 any with a capital.
+#: Bits of a word number; number 0 is the border of a text, 1 to 3 are the kinds of rare words.
 BITS = 20
-BORDER, RARE, FIRST = 0, 1, 3
+BORDER, RARE, FIRST = 0, 1, 4
+#: Kinds of words, which the last two bits of their hashes name.
+PLAIN, CAPITAL, SIGNS = KINDS = 0, 1, 2
 LOW = (1 << BITS) - 1
 #: Words and pairs with at least this share of all, one in so many, are sent to every worker.
 WORDS = 2**BITS - FIRST
@@ -57,7 +59,7 @@ MARKS = r"[^\p{L}\p{M}\p{N}\s]+|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the different words, the place of every word among them, and how many words each text has.
 
-    The last bit of a hash says whether the word begins with a capital.
+    The last two bits of a hash name the kind of the word.
     """
     spaced = pc.utf8_trim_whitespace(pc.replace_substring_regex(texts, MARKS, r" \0 "))
     full = pc.not_equal(spaced, "")
@@ -67,15 +69,16 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = lists.flatten().dictionary_encode()
     plain = words.dictionary.cast(pa.binary()).to_pylist()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, plain), np.uint64, len(plain))
-    capital = pc.utf8_is_upper(pc.utf8_slice_codeunits(words.dictionary, 0, 1)).to_numpy(zero_copy_only=False)
-    return hashes.view(np.int64) & ~1 | capital, words.indices.to_numpy(), sizes
+    start = pc.utf8_slice_codeunits(words.dictionary, 0, 1)
+    kind = pc.case_when(pc.make_struct(pc.utf8_is_upper(start), pc.utf8_is_alnum(start)), CAPITAL, PLAIN, SIGNS)
+    return hashes.view(np.int64) & ~3 | kind.to_numpy(zero_copy_only=False), words.indices.to_numpy(), sizes
 
 
 def split_pairs(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every pair of neighbouring words, borders included, and how many pairs each text has."""
     hashes, at, sizes = split_words(texts)
     known = find(vocabulary, hashes)
-    numbers = np.where(known < 0, RARE + (hashes & 1), known + FIRST)
+    numbers = np.where(known < 0, RARE + (hashes & 3), known + FIRST)
     line = np.full(sizes.sum() + len(sizes) + 1, BORDER, np.int64)
     inside = np.ones(len(line), bool)
     inside[np.append(0, np.cumsum(sizes + 1))] = False
@@ -104,8 +107,8 @@ class Model:
     """What every worker knows: words by hash, and by word number the shares that the lower order is made of."""
 
     vocabulary: np.ndarray
-    #: How many different rare words there are without a capital, and with one.
-    rare: tuple[int, int]
+    #: How many different rare words there are of each kind.
+    rare: list[int]
     cut: list[float]
     #: Occurrences of a word before another, the weight of the lower order after it, and the word's own probability.
     total: np.ndarray
@@ -164,8 +167,8 @@ def train(texts: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
     spark = texts.sparkSession
     texts = texts.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
     words = _counts(texts, _word_counts, "words")
-    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("types"),
-                     F.count_if(F.col("item").bitwiseAND(1) == 1).alias("capitals")).first()
+    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+                     *(F.count_if(F.col("item").bitwiseAND(3) == kind).alias(f"kind{kind}") for kind in KINDS)).first()
     vocabulary = np.sort(words.where((F.col("n") > 1) & (F.col("n") * WORDS >= size.n)).select("item").toPandas()["item"].to_numpy(np.int64))
     shared = spark.sparkContext.broadcast(vocabulary)
 
@@ -178,6 +181,7 @@ def train(texts: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
     before = pairs.groupBy(F.shiftright("pair", BITS).alias("word")).agg(F.sum("n").alias("n"), F.sum(off).alias("off")).toPandas()
     after = pairs.groupBy(F.col("pair").bitwiseAND(LOW).alias("word")).agg(F.count(F.lit(1)).alias("n")).toPandas()
 
+    rare = [max(size[f"kind{kind}"] - int((vocabulary & 3 == kind).sum()), 1) for kind in KINDS]
     places = len(vocabulary) + FIRST
     total, weight = np.ones(places), np.ones(places)
     total[before["word"]], weight[before["word"]] = before["n"], before["off"] / before["n"]
@@ -185,10 +189,10 @@ def train(texts: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
     kinds = np.zeros(places, np.int64)
     kinds[after["word"]] = after["n"]
     lower = np.take([0, *discounts(dict(enumerate(np.bincount(kinds, minlength=5)[:5].tolist())))], np.minimum(kinds, 3))
-    alone = (kinds - lower + lower.sum() / places) / kinds.sum() if kinds.any() else np.full(places, 1 / places)
-    capitals = int((vocabulary & 1).sum())
-    plain = size.types - size.capitals - (len(vocabulary) - capitals)
-    model = Model(vocabulary, (max(plain, 1), max(size.capitals - capitals, 1)), cut, total, weight, alone, *np.zeros((2, 0), np.int64))
+    even = np.take([1, *rare, 1], np.minimum(np.arange(places), FIRST))
+    even = even / even.sum()
+    alone = (kinds - lower + lower.sum() * even) / kinds.sum() if kinds.any() else even
+    model = Model(vocabulary, rare, cut, total, weight, alone, *np.zeros((2, 0), np.int64))
 
     held = spark.sparkContext.broadcast(model)
 
