@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vitalflow.llm.pieces import BOUNDARY, Ids, PieceCache, tokenizer_json
+from vitalflow.llm.tables import beside_text
 
 #: Pairs of ids are keyed by the left id shifted by this many bits, plus the right id.
 SHIFT = 20
@@ -131,8 +132,7 @@ def codec(tokenizer: str) -> Codec:
 def encode(df: DataFrame, text_col: str = "text", tokenizer_path: str | None = None) -> DataFrame:
     """``df`` without its text, with the array ``ids``; a missing text counts as empty."""
     spec = df.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer_path))
-    rest = df.select(F.struct(*[c for c in df.columns if c != text_col]).alias("row"),
-                     F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rest = beside_text(df, text_col, "ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = codec(spec.value).cache
@@ -147,9 +147,12 @@ def encode(df: DataFrame, text_col: str = "text", tokenizer_path: str | None = N
 
 
 def decode(df: DataFrame, ids_col: str = "ids", tokenizer_path: str | None = None) -> DataFrame:
-    """``df`` with the column ``text``, the decoded ``ids_col``; missing ids give a missing text."""
+    """``df`` with the column ``text``, the decoded ``ids_col``; missing ids give a missing text.
+
+    A column ``text`` of the input gives way to it.
+    """
     spec = df.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer_path))
-    rest = df.select(F.struct("*").alias("row"))
+    rest = df.select(F.struct(*[c for c in df.columns if c == ids_col or c.lower() != "text"]).alias("row"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = codec(spec.value)

@@ -17,6 +17,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalflow.llm.tables import beside_text
+
 #: Phrases whose exact occurrences are counted, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 #: Short notices as lower-case words, with their labels.
@@ -99,8 +101,7 @@ def find_licenses(df: DataFrame, text_col: str = "text") -> DataFrame:
 
     Both are arrays of ``label, first_word, last_word, errors`` with words numbered from 0.
     """
-    rest = df.select(F.struct(*[c for c in df.columns if c != text_col]).alias("row"),
-                     F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rest = beside_text(df, text_col, "n_words", "phrases", "notices")
     kind = rest.schema["row"].dataType.simpleString()
     match = pa.list_(pa.struct([("label", pa.string()), *((n, pa.int64()) for n in ("first_word", "last_word", "errors"))]))
 

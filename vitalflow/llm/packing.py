@@ -130,7 +130,11 @@ def _pack(capacity: int, turn: int, last: bool):
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: int = PARTITION_PIECES) -> DataFrame:
-    """``pieces`` with the ``sequence_id`` and the ``offset`` that each one gets; ``length`` is at most ``capacity``."""
+    """``pieces`` with the ``sequence_id`` and the ``offset`` that each one gets; ``length`` is at most ``capacity``.
+
+    Columns of the input with the names of these two, or named ``open``, give way.
+    """
+    pieces = pieces.drop("sequence_id", "offset", "open")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     left, before, done, turn = stored(pieces, "pieces"), None, [], 0
     while True:

@@ -211,9 +211,10 @@ def perplexities(df: DataFrame, model: Model, pairs: DataFrame, text_col: str =
     """``df`` without its text, with ``perplexity`` for each word, the end included; a missing text counts as empty.
 
     ``pairs`` are those that ``train`` gives beside the model, and ``counted_col`` says whether the model was trained on a row.
+    A column ``perplexity`` of the input gives way to the result.
     """
     shared = df.sparkSession.sparkContext.broadcast(model)
-    rest = df.select(F.monotonically_increasing_id().alias("number"), F.struct(*[c for c in df.columns if c != text_col]).alias("row"),
+    rest = df.select(F.monotonically_increasing_id().alias("number"), F.struct(*[c for c in df.columns if c.lower() not in (text_col.lower(), "perplexity")]).alias("row"),
                      F.col(counted_col).alias("counted"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.llm.links import Groups
-from vitalflow.llm.tables import connected_components, stored, union_all
+from vitalflow.llm.tables import beside_text, connected_components, stored, union_all
 
 #: Fingerprints in one list of the index before the list is split.
 LIST_LIMIT = 512
@@ -55,8 +55,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 def fingerprints(df: DataFrame, text_col: str = "text", shingle_words: int = 3) -> DataFrame:
     """``df`` without its text, with the fingerprint as a (signed) ``long`` column ``fingerprint``."""
-    rest = df.select(F.struct(*[c for c in df.columns if c != text_col]).alias("row"),
-                     F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rest = beside_text(df, text_col, "fingerprint")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -15,6 +15,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def beside_text(df: DataFrame, text_col: str, *results: str) -> DataFrame:
+    """``(row, text)``: all other columns of ``df`` as a struct, and its text, a missing one as empty.
+
+    Columns named like one of the ``results``, in any case, are left out: the result takes their place.
+    """
+    taken = {name.lower() for name in (text_col, *results)}
+    return df.select(F.struct(*[c for c in df.columns if c.lower() not in taken]).alias("row"),
+                     F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+
+
 def union_all(parts: list[DataFrame]) -> DataFrame:
     """The rows of all ``parts``, matched by position."""
     return reduce(DataFrame.union, parts)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalflow.llm.tables import stored
+from vitalflow.llm.tables import beside_text, stored
 
 #: Documents of each kind that the classifiers are fitted on, at most.
 SAMPLE_DOCS = 6_000
@@ -156,8 +156,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
 def score(df: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """``df`` without its text, with ``score`` from 0 to 1; a missing text counts as empty."""
     shared = df.sparkSession.sparkContext.broadcast(model)
-    rest = df.select(F.struct(*[c for c in df.columns if c != text_col]).alias("row"),
-                     F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rest = beside_text(df, text_col, "score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
