@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from vitalflow import schemas
-from vitalflow.plans import layers
+from vitalflow.plans import layers, queries
 from vitalflow.sources.tables import read_source
 from vitalflow.streaming import alerts
 from vitalflow.streaming import ingest as stream_ingest
@@ -42,6 +42,25 @@ def test_stream_bronze_with_restart(spark, small, scratch):
     assert again.count() == out.count()
 
 
+def test_stream_bronze_reads_files_and_folders(spark, small, scratch):
+    for s in (*SOURCES, "d_items", "d_labitems"):
+        df = read_source(spark, small, s)
+        df.repartition(2).write.parquet(f"{scratch}/{s}.parquet")
+    keys = list(schemas.BRONZE_LOAD_KEY)
+    expected = layers.bronze_batch(spark, small).select(*keys).distinct().count()
+    for folder in (small, scratch):
+        assert queries.stream_bronze_ingest(spark, folder).select(*keys).distinct().count() == expected > 0
+
+
+def test_stream_bronze_before_any_file(spark, small, scratch):
+    for s in SOURCES:
+        read_source(spark, small, s).limit(0).write.parquet(f"{scratch}/empty/{s}")
+    streams = {s: stream_ingest.source_stream(spark, f"{scratch}/empty", s, glob="none*") for s in SOURCES}
+    dictionaries = {d: read_source(spark, small, d) for d in ("d_items", "d_labitems")}
+    out = stream_ingest.run_bronze_ingest(spark, streams, dictionaries, f"{scratch}/bronze", f"{scratch}/progress")
+    assert out.count() == 0
+
+
 def test_stream_silver_once_per_row(spark, small, scratch):
     bronze_path = f"{scratch}/bronze"
     layers.refresh_bronze(spark, small, bronze_path, sources=("chartevents",))

@@ -47,6 +47,7 @@ def start_bronze_ingest(spark: SparkSession, streams: dict[str, DataFrame],
 
 def run_bronze_ingest(spark: SparkSession, streams: dict[str, DataFrame],
                       dictionaries: dict[str, DataFrame], table_path: str, checkpoint: str) -> DataFrame:
-    """Ingest everything available now, then return the bronze table."""
+    """Ingest everything available now, then return the bronze table, without rows if nothing has arrived yet."""
+    layers.create_bronze(spark, table_path)
     start_bronze_ingest(spark, streams, dictionaries, table_path, checkpoint).awaitTermination()
     return layers.read_bronze(spark, table_path)
