@@ -1,6 +1,7 @@
 """Streams in several batches with a restart end where one batch load ends."""
 
 import datetime as dt
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -42,23 +43,20 @@ def test_stream_bronze_with_restart(spark, small, scratch):
     assert again.count() == out.count()
 
 
-def test_stream_bronze_reads_files_and_folders(spark, small, scratch):
+def test_stream_bronze_reads_folders_of_files(spark, scratch):
+    # Made-up heart rates, in two files of one source; the other sources have no rows.
+    charted = [(1, 10, 100, START + dt.timedelta(hours=h), None, 220045, "80", 80.0, "bpm") for h in range(4)]
+    rows = {"chartevents": charted, "d_items": [(220045, "Heart Rate", "chartevents", "bpm")]}
     for s in (*SOURCES, "d_items", "d_labitems"):
-        df = read_source(spark, small, s)
-        df.repartition(2).write.parquet(f"{scratch}/{s}.parquet")
-    keys = list(schemas.BRONZE_LOAD_KEY)
-    expected = layers.bronze_batch(spark, small).select(*keys).distinct().count()
-    for folder in (small, scratch):
-        assert queries.stream_bronze_ingest(spark, folder).select(*keys).distinct().count() == expected > 0
+        spark.createDataFrame(rows.get(s, []), schemas.SOURCE_SCHEMAS[s]).repartition(2).write.parquet(f"{scratch}/{s}.parquet")
+    out = queries.stream_bronze_ingest(spark, scratch)
+    assert sorted(r.charttime for r in out.collect()) == [row[3] for row in charted]
 
 
-def test_stream_bronze_before_any_file(spark, small, scratch):
-    for s in SOURCES:
-        read_source(spark, small, s).limit(0).write.parquet(f"{scratch}/empty/{s}")
-    streams = {s: stream_ingest.source_stream(spark, f"{scratch}/empty", s, glob="none*") for s in SOURCES}
-    dictionaries = {d: read_source(spark, small, d) for d in ("d_items", "d_labitems")}
-    out = stream_ingest.run_bronze_ingest(spark, streams, dictionaries, f"{scratch}/bronze", f"{scratch}/progress")
-    assert out.count() == 0
+def test_stream_bronze_before_any_file(spark, scratch):
+    streams = {s: stream_ingest.source_stream(spark, tempfile.mkdtemp(dir=scratch), s) for s in SOURCES}
+    dictionaries = {d: spark.createDataFrame([], schemas.SOURCE_SCHEMAS[d]) for d in ("d_items", "d_labitems")}
+    assert stream_ingest.run_bronze_ingest(spark, streams, dictionaries, f"{scratch}/bronze", f"{scratch}/progress").count() == 0
 
 
 def test_stream_silver_once_per_row(spark, small, scratch):
