@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitalflow import presets, schemas
 from vitalflow.functions.columns import pao2_from_spo2, parse_number
 from vitalflow.operators import derive, impute, keyed, reshape, score, standardize
+from vitalflow.plans import gold
 
 # Every observation row built in this module is made up for the tests.
 T0 = dt.datetime(2180, 1, 1, 8, 0)
@@ -75,6 +76,23 @@ def test_pivot_then_window(spark, fn, expected):
     assert out[0].dbp is None
 
 
+def test_shifted_windows_cross_midnight(spark):
+    long = long_rows(spark, [(1, ts(15), 3004249, 100.0), (1, ts(15), 3004249, 120.0), (1, ts(16, 30), 3004249, 140.0),
+                             (1, ts(17), 3004249, 90.0), (1, ts(17), 3012888, 60.0), (2, ts(1), 999, 1.0), (None, ts(1), 3004249, 1.0)])
+    options = {"size": "4 hours", "offset": "1 hour", "functions": {"sbp": "sum", "dbp": "max"}}
+    out = gold.hourly_frame(long, **options).drop(gold.SEGMENT)
+    got = {(r.subject_id, r.time_window): (r.sbp, r.dbp) for r in out.collect()}
+    assert got == {(1, ts(13)): (250.0, None), (1, ts(17)): (90.0, 60.0), (2, ts(1)): (None, None)}
+    plain = reshape.window_aggregate(reshape.pivot_wide(long), **options)
+    assert sorted(map(str, out.select(plain.columns).collect())) == sorted(map(str, plain.collect()))
+
+
+def test_partitions_that_grow_wide_are_not_merged(spark):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    long = long_rows(spark, [(s, ts(h), 3004249, 100.0) for s in range(20) for h in range(20)])
+    assert parts > 1 and gold.hourly_frame(long).rdd.getNumPartitions() == parts
+
+
 def frame(spark, values, subject=1):
     rows = [(subject, ts(i), v) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, "subject_id bigint, time_window timestamp_ntz, x double")
