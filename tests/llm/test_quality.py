@@ -51,3 +51,15 @@ def test_probabilities_after_each_word_sum_to_one(spark):
         bonus = model.bonus(pairs, np.where(at < 0, 0, model.seen[at]))
         alike = np.take([1, *model.rare, 1], np.minimum(places, quality.FIRST))
         assert np.exp(model.unseen(pairs) + bonus) @ alike == pytest.approx(1)
+
+
+def test_packed_pairs_take_few_bytes_and_come_back_whole():
+    pairs = np.sort(RNG.integers(0, 2**36, 300_000))
+    doc, times = RNG.integers(0, 1000, len(pairs)), 1 + RNG.integers(0, 50, len(pairs)) // 49
+    borders = np.quantile(pairs, np.arange(1, 32) / 32).astype(np.int64)
+    part, size, packed = (column.to_pylist() for column in quality.pack_ranges(borders, pairs, doc, times))
+    assert part == list(range(32)) and sum(len(place) for row in packed for place in row) < 4.5 * len(pairs)
+    found = np.concatenate([quality.unpack(row, n) for row, n in zip(packed, size)], axis=1)
+    assert np.array_equal(found, [pairs, doc, times])
+    part, size, packed = (column.to_pylist() for column in quality.pack_ranges(borders, pairs[:0], doc[:0]))
+    assert (part, size) == ([0], [0]) and quality.unpack(packed[0], 0).shape == (2, 0)
